@@ -34,15 +34,15 @@ from sensorlake.functions.parsing import (
 from sensorlake.rules import MEASURE_BOUNDS, MEASURES, READING_FIELDS, REPORT_COLUMNS
 
 
-def line_scan(feed_df: DataFrame) -> DataFrame:
-    """Trim every feed line and drop the blank ones: ``arrival_seq, text``."""
+def line_scan(feed_df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Trim every feed line and drop the blank ones: ``arrival_seq, text`` (plus ``carry`` columns)."""
     return (
-        feed_df.select("arrival_seq", trim_line(F.col("line")).alias("text"))
+        feed_df.select("arrival_seq", trim_line(F.col("line")).alias("text"), *carry)
         .where(F.col("text") != "")
     )
 
 
-def decode(scanned: DataFrame, keep_text: bool = False) -> DataFrame:
+def decode(scanned: DataFrame, keep_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode each trimmed line as one strict JSON object and pull out the reading fields.
 
     ``json_error`` is true for anything that is not exactly one object; its fields are null.
@@ -50,7 +50,7 @@ def decode(scanned: DataFrame, keep_text: bool = False) -> DataFrame:
     parsed = scanned.withColumn("_parsed", decode_record(F.col("text")))
     ok = is_single_json_object(F.col("text"), F.col("_parsed"))
     fields = [F.when(ok, F.col("_parsed")[f]).alias(f) for f in READING_FIELDS]
-    extra = [F.col("text")] if keep_text else []
+    extra = ([F.col("text")] if keep_text else []) + [F.col(c) for c in carry]
     # The one-element ``inline`` is a plan barrier: Catalyst pushes filters through plain
     # projections by inlining their expressions, which would re-run the JSON parser once
     # per referenced field.  Filters cannot move below a generator, so each line is
