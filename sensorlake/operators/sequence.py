@@ -46,7 +46,9 @@ def previous_values(df: DataFrame, key: Sequence[str], order: Sequence[str], col
     b = b.withColumn("_rn", F.row_number().over(day))
     for c in cols:
         b = b.withColumn(f"prev_{c}", F.lag(c).over(day))
-    tails = b.groupBy(*key, "_bucket").agg(F.max(F.struct(*order, *cols)).alias("_tail"))
+    # The day's last row: its order columns first (so ``max`` picks it), then the values.
+    tail_fields = list(dict.fromkeys([*order, *cols]))
+    tails = b.groupBy(*key, "_bucket").agg(F.max(F.struct(*tail_fields)).alias("_tail"))
     days = Window.partitionBy(*key).orderBy("_bucket")
     carry = tails.select(*key, "_bucket", F.lag("_tail").over(days).alias("_carry"))
     joined = b.join(carry, [*key, "_bucket"], "left")

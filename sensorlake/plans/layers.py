@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import gold, raw, silver
+from sensorlake.operators import gold, raw, registry, silver
 from sensorlake.session import pin_utc
 from sensorlake.sources import landing, tables
 
@@ -78,3 +78,21 @@ class Layers:
     @cached_property
     def gold(self) -> DataFrame:
         return gold.hourly_metrics(self.silver)
+
+    @cached_property
+    def classified_by_delivery(self) -> DataFrame:
+        """Classified lines carrying their delivery's batch date and source file."""
+        carry = ("batch_date", "source_file")
+        return raw.classify(raw.decode(raw.line_scan(self.feed, carry=carry), carry=carry))
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        """The current registry version of every device."""
+        return registry.registry_current(self.devices)
+
+    @cached_property
+    def attributed(self) -> DataFrame:
+        """Silver readings with the room, building, room type and firmware in force, plus the measures."""
+        return registry.attribute_readings(
+            self.silver, self.devices, self.rooms, keep=("temperature", "humidity", "co2", "battery"),
+        )

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators import devices as device_ops
+from sensorlake.operators import faults, quality, raw, registry, sequence, silver
 from sensorlake.operators import gold as gold_ops
-from sensorlake.operators import raw, silver
 from sensorlake.plans import pipeline
 from sensorlake.plans.layers import Layers
 from sensorlake.session import run_dir
@@ -141,3 +142,186 @@ def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- per-device reports ------------------------------------------------------------------
+
+def device_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Daily statistics and anomaly totals per device and UTC date."""
+    return device_ops.device_daily_metrics(Layers(spark, base).silver)
+
+
+def device_health_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Activity span, last battery and raw reject rate per Silver device."""
+    layers = Layers(spark, base)
+    return device_ops.device_health_summary(layers.silver, layers.classified)
+
+
+def low_battery_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Devices whose latest reading shows a battery below 20."""
+    layers = Layers(spark, base)
+    return device_ops.low_battery_devices(device_ops.device_health_summary(layers.silver, layers.classified))
+
+
+def device_co2_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty devices with the most readings above 1000 ppm CO2."""
+    return device_ops.device_co2_ranking(Layers(spark, base).silver)
+
+
+def status_flag_crosstab(spark: SparkSession, base: str) -> DataFrame:
+    """Device-reported status against the six computed anomaly flags."""
+    return device_ops.status_flag_crosstab(Layers(spark, base).silver)
+
+
+def measure_histograms(spark: SparkSession, base: str) -> DataFrame:
+    """Fixed-width histograms of temperature, humidity, CO2 and battery."""
+    return device_ops.measure_histograms(Layers(spark, base).silver)
+
+
+def device_outliers_zscore(spark: SparkSession, base: str) -> DataFrame:
+    """Readings more than three standard deviations from their device's mean temperature."""
+    return device_ops.device_outliers_zscore(Layers(spark, base).silver)
+
+
+# --- quality and reconciliation -----------------------------------------------------------
+
+def quality_by_device(spark: SparkSession, base: str) -> DataFrame:
+    """The raw quality report broken down by decoded device id."""
+    return quality.quality_by_device(Layers(spark, base).classified)
+
+
+def quality_by_delivery_day(spark: SparkSession, base: str) -> DataFrame:
+    """Raw quality per delivery batch day."""
+    return quality.quality_by_delivery_day(Layers(spark, base).classified_by_delivery)
+
+
+def delivery_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed file attempt against its announced line count."""
+    layers = Layers(spark, base)
+    return quality.delivery_reconciliation(layers.deliveries, layers.lines)
+
+
+def late_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Silver readings that arrived in a later day's file than their event day."""
+    layers = Layers(spark, base)
+    return quality.late_readings(layers.silver_with_seq, layers.feed)
+
+
+def validator_disagreements(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines the raw validator and the Silver build judge differently."""
+    layers = Layers(spark, base)
+    return quality.validator_disagreements(layers.classified, layers.silver_with_seq)
+
+
+def duplicate_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Event ids delivered with at least two distinct valid payloads."""
+    return quality.duplicate_conflicts(Layers(spark, base).filtered)
+
+
+def repaired_resends(spark: SparkSession, base: str) -> DataFrame:
+    """Readings rejected on first delivery whose later resend made it into Silver."""
+    layers = Layers(spark, base)
+    return quality.repaired_resends(layers.classified, layers.silver_with_seq)
+
+
+# --- registry -----------------------------------------------------------------------------
+
+def registry_current(spark: SparkSession, base: str) -> DataFrame:
+    """The current version of every registered device."""
+    return Layers(spark, base).registry
+
+
+def readings_with_registry_asof(spark: SparkSession, base: str) -> DataFrame:
+    """Each Silver reading with the room and firmware in force at its time."""
+    layers = Layers(spark, base)
+    return registry.attribute_readings(layers.silver, layers.devices, layers.rooms)
+
+
+def unregistered_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Reporting device ids with no registry entry of the same exact text."""
+    layers = Layers(spark, base)
+    return registry.unregistered_devices(layers.silver, layers.devices)
+
+
+def silent_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Unretired registered devices silent for over a day before the latest reading, or never heard."""
+    layers = Layers(spark, base)
+    latest = layers.silver.agg(F.max("timestamp")).first()[0]
+    return registry.silent_devices(layers.silver, layers.registry, latest)
+
+
+def hourly_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Readings per device and hour against the configured reporting interval."""
+    layers = Layers(spark, base)
+    return registry.hourly_completeness(layers.silver, layers.registry)
+
+
+def room_hourly_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly climate statistics per room the registry attributes readings to."""
+    return registry.room_hourly_metrics(Layers(spark, base).attributed)
+
+
+def building_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Daily air quality per building."""
+    return registry.building_daily_rollup(Layers(spark, base).attributed)
+
+
+def anomaly_rollup_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Anomaly counts rolled up over building, room type and date."""
+    return registry.anomaly_rollup_cube(Layers(spark, base).attributed)
+
+
+# --- sequences per device -----------------------------------------------------------------
+
+def reading_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Gaps of more than 30 minutes between consecutive readings of a device."""
+    return sequence.reading_gaps(Layers(spark, base).silver)
+
+
+def battery_swaps(spark: SparkSession, base: str) -> DataFrame:
+    """Battery rises of 30 points or more between consecutive readings."""
+    return sequence.battery_swaps(Layers(spark, base).silver)
+
+
+def anomaly_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of three or more consecutive readings with the same anomaly flag."""
+    return sequence.anomaly_episodes(Layers(spark, base).silver)
+
+
+def stuck_sensor_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of ten or more readings with identical temperature and humidity."""
+    return sequence.stuck_sensor_runs(Layers(spark, base).silver)
+
+
+def rolling_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """15-minute trailing mean temperature per device."""
+    return sequence.rolling_temperature(Layers(spark, base).silver)
+
+
+def gap_fill_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Each device on a whole-minute grid with values carried forward."""
+    return sequence.gap_fill_minutes(Layers(spark, base).silver)
+
+
+def co2_exposure_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes per room and day spent above 1000 ppm CO2, from the minute grid."""
+    gridded = sequence.gap_fill_minutes(Layers(spark, base).attributed, extra=("room_code",))
+    return sequence.co2_exposure_minutes(gridded)
+
+
+# --- fault injection ----------------------------------------------------------------------
+
+def inject_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Silver readings dirtied reproducibly with the eight fault kinds."""
+    return faults.inject_faults(Layers(spark, base).silver)
+
+
+def inject_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Faulted readings plus exact copies of about one in 97, with an arrival order."""
+    return faults.inject_duplicates(faults.inject_faults(Layers(spark, base).silver))
+
+
+def injection_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Total, faulty, copied and clean counts of the injected data set."""
+    injected = faults.inject_duplicates(faults.inject_faults(Layers(spark, base).silver))
+    return faults.injection_summary(injected)

@@ -18,13 +18,15 @@ def pin_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (falling back to the SparkContext's checkpoint
-    directory).  Jobs never invent a machine-local folder: a session without one is
-    a configuration error.
+    Read from ``spark.checkpoint.dir``, falling back to the SparkContext's checkpoint
+    directory and then to the session's table warehouse (``spark.sql.warehouse.dir``),
+    which a cluster points at shared storage.  Jobs never invent a machine-local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
