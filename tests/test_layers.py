@@ -143,8 +143,24 @@ def test_layer_row_counts_agree_with_layers(spark, data_dir, expected):
     assert got["silver"] == len(expected["silver"])
 
 
-def test_silver_audit_passes_on_clean_silver(spark, small_dir):
-    report = q.silver_audit(spark, small_dir).first().asDict()
-    assert report["duplicate_event_ids"] == 0 if "duplicate_event_ids" in report else True
-    typed = q.typed_audit(spark, small_dir).first().asDict()
-    assert typed is not None
+def test_silver_audit_passes_on_written_silver(spark, data_dir, expected):
+    report = q.silver_audit(spark, data_dir).first().asDict()
+    assert report["total_records"] == len(expected["silver"])
+    counters = [k for k in report if k not in ("silver_path", "total_records", "silver_validation_passed")]
+    assert len(counters) == 8 and all(report[k] == 0 for k in counters)
+    assert report["silver_validation_passed"] is True
+
+
+def test_typed_audit_counts_what_the_filters_remove(spark, data_dir, expected):
+    rows = expected["typed"]
+    report = q.typed_audit(spark, data_dir).first().asDict()
+    bounds = {"temperature": lambda v: -20 <= v <= 80, "humidity": lambda v: 0 <= v <= 100,
+              "co2": lambda v: v > 0, "battery": lambda v: 0 <= v <= 100}
+    assert report["total_records"] == len(rows)
+    for c in ("event_id", "device_id", "timestamp"):
+        assert report[f"null_{c}"] == sum(1 for r in rows if r[c] is None)
+    for m, ok in bounds.items():
+        assert report[f"bad_{m}"] == sum(1 for r in rows if r[m] is not None and not ok(r[m]))
+    distinct = len({r["event_id"] for r in rows})
+    assert report["duplicate_event_ids"] == len(rows) - distinct
+    assert report["silver_validation_passed"] is False
