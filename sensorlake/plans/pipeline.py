@@ -139,7 +139,8 @@ def publish(spark: SparkSession, loc: Locations, table: str, jdbc_url: str | Non
             properties: dict | None = None) -> DataFrame:
     """Replace the serving table with Gold; refuses (and touches nothing) when Gold is empty."""
     gold = read_gold(spark, loc.gold)
-    sinks.publish_table(gold, table, jdbc_url, properties, column_types="date_hour VARCHAR(19)")
+    sinks.publish_table(gold, table, jdbc_url, properties, column_types="date_hour VARCHAR(19)",
+                        location=f"{loc.root}/serving")
     if jdbc_url:
         reader = spark.read.format("jdbc").option("url", jdbc_url).option("dbtable", table)
         for k, v in (properties or {}).items():

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from sensorlake.operators import devices as device_ops
 from sensorlake.operators import faults, quality, raw, registry, sequence, silver
 from sensorlake.operators import gold as gold_ops
-from sensorlake.plans import pipeline
+from sensorlake.plans import pipeline, refresh
 from sensorlake.plans.layers import Layers
 from sensorlake.session import run_dir
-from sensorlake.sources import landing
+from sensorlake.sources import landing, sinks
 
 
 # --- raw validation ---------------------------------------------------------------------
@@ -325,3 +325,117 @@ def injection_summary(spark: SparkSession, base: str) -> DataFrame:
     """Total, faulty, copied and clean counts of the injected data set."""
     injected = faults.inject_duplicates(faults.inject_faults(Layers(spark, base).silver))
     return faults.injection_summary(injected)
+
+
+# --- landing, refresh and publication steps -----------------------------------------------
+
+SERVING_TABLE = "serving.iot_hourly_metrics"
+
+
+def _midpoint_seq(feed_df: DataFrame) -> int:
+    """An arrival_seq near the middle of the feed, used as the cutoff between two batches."""
+    return int(feed_df.approxQuantile("arrival_seq", [0.5], 0.001)[0])
+
+
+def bronze_landing(spark: SparkSession, base: str) -> DataFrame:
+    """Land the feed into Bronze text partitions by batch date and read Bronze back."""
+    layers = Layers(spark, base)
+    loc = pipeline.Locations(run_dir(spark, "bronze"))
+    pipeline.land(layers.feed, loc)
+    return landing.read_bronze(spark, loc.bronze)
+
+
+def bronze_rerun_idempotent(spark: SparkSession, base: str) -> DataFrame:
+    """Land part of the feed, stop a full landing mid-write, rerun it, and summarise Bronze per batch date."""
+    layers = Layers(spark, base)
+    loc = pipeline.Locations(run_dir(spark, "bronze_rerun"))
+    cutoff = _midpoint_seq(layers.feed)
+    pipeline.land(layers.feed.where(F.col("arrival_seq") <= cutoff), loc)
+    refresh.land_stopping_at(layers.feed, loc.bronze, stop_after_seq=cutoff + 1)
+    pipeline.land(layers.feed, loc)
+    return landing.bronze_partition_summary(landing.read_bronze(spark, loc.bronze))
+
+
+def silver_day_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Build Silver from the first half of the feed, then rebuild only the days the rest touches."""
+    layers = Layers(spark, base)
+    loc = pipeline.Locations(run_dir(spark, "silver_day_refresh"))
+    pipeline.land(layers.feed, loc)
+    bronze = landing.read_bronze(spark, loc.bronze)
+    cutoff = _midpoint_seq(bronze)
+    old = bronze.where(F.col("arrival_seq") <= cutoff)
+    silver.write_silver(refresh.silver_from_lines(old), loc.silver)
+    new_lines = bronze.where(F.col("arrival_seq") > cutoff)
+    return refresh.refresh_days(spark, bronze, new_lines, loc.silver, f"{loc.root}/staging/days")
+
+
+def _silver_before_cutoff(spark: SparkSession, base: str, name: str):
+    layers = Layers(spark, base)
+    loc = pipeline.Locations(run_dir(spark, name))
+    cutoff = _midpoint_seq(layers.feed_lines)
+    before = layers.filtered.where(F.col("arrival_seq") <= cutoff)
+    silver.write_silver(silver.readings(before), loc.silver)
+    batch = layers.filtered.where(F.col("arrival_seq") > cutoff)
+    return loc, batch
+
+
+def silver_upsert_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the second half of the feed into Silver built from the first half, by event id."""
+    loc, batch = _silver_before_cutoff(spark, base, "silver_upsert")
+    refresh.upsert_batch(spark, loc.silver, batch, f"{loc.root}/staging/upsert")
+    return silver.read_silver(spark, loc.silver)
+
+
+def gold_hour_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh Gold for just the hours that gained Silver rows from a new batch."""
+    loc, batch = _silver_before_cutoff(spark, base, "gold_refresh")
+    gold_ops.write_gold(gold_ops.hourly_metrics(silver.read_silver(spark, loc.silver)), loc.gold)
+    inserts = refresh.upsert_batch(spark, loc.silver, batch, f"{loc.root}/staging/upsert")
+    refreshed = refresh.refresh_gold(
+        pipeline.read_gold(spark, loc.gold), silver.read_silver(spark, loc.silver), inserts,
+    )
+    out = f"{loc.root}/gold_refreshed"
+    gold_ops.write_gold(refreshed, out)
+    return pipeline.read_gold(spark, out)
+
+
+def gold_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Write Gold and publish it to the serving table, replacing its contents."""
+    layers = Layers(spark, base)
+    loc = pipeline.Locations(run_dir(spark, "gold_publish"))
+    gold_ops.write_gold(layers.gold, loc.gold)
+    return pipeline.publish(spark, loc, SERVING_TABLE)
+
+
+def gold_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export Gold as one CSV file with a header, then read the file back."""
+    layers = Layers(spark, base)
+    loc = pipeline.Locations(run_dir(spark, "gold_csv"))
+    sinks.write_csv_with_header(layers.gold, loc.gold_csv, order_by="date_hour")
+    return sinks.read_csv_with_header(spark, loc.gold_csv, pipeline.GOLD_SCHEMA)
+
+
+def raw_to_serving_end_to_end(spark: SparkSession, base: str) -> DataFrame:
+    """The whole job, raw feed to serving table, in order."""
+    return pipeline.run(spark, base, run_dir(spark, "end_to_end"), SERVING_TABLE)
+
+
+def silver_date_range(spark: SparkSession, base: str, first_day: str | None = None,
+                      last_day: str | None = None) -> DataFrame:
+    """Write Silver, then read back only the partitions of an event-date range.
+
+    Without explicit dates the range is the middle third of the days Silver covers.
+    """
+    layers = Layers(spark, base)
+    loc = pipeline.Locations(run_dir(spark, "silver_range"))
+    silver.write_silver(layers.silver, loc.silver)
+    if first_day is None or last_day is None:
+        span = silver.read_silver(spark, loc.silver).agg(
+            F.min(F.make_date("year", "month", "day")).alias("lo"),
+            F.max(F.make_date("year", "month", "day")).alias("hi"),
+        ).first()
+        if span.lo is None:
+            return silver.read_silver(spark, loc.silver)
+        third = (span.hi - span.lo) / 3
+        first_day, last_day = str(span.lo + third), str(span.hi - third)
+    return silver.read_silver_range(spark, loc.silver, first_day, last_day)

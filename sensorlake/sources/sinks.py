@@ -47,12 +47,13 @@ def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -
 
 
 def publish_table(df: DataFrame, table: str, jdbc_url: str | None = None, properties: dict | None = None,
-                  column_types: str | None = None) -> None:
+                  column_types: str | None = None, location: str | None = None) -> None:
     """Replace the serving table with exactly the rows of ``df``; refuse on empty input.
 
     The emptiness check runs before the target is created, emptied or altered.  With a
     JDBC URL the rows are written 1,000 per batch through the JDBC sink; otherwise into
-    a catalog table whose schema (database) is created when absent.
+    a catalog table whose schema (database) is created when absent; with ``location``
+    the schema and the table's files live under that folder rather than the warehouse.
     """
     if df.isEmpty():
         raise ValueError(f"refusing to publish {table}: the input has no rows")
@@ -68,5 +69,9 @@ def publish_table(df: DataFrame, table: str, jdbc_url: str | None = None, proper
     spark = df.sparkSession
     if "." in table:
         schema_name = table.rsplit(".", 1)[0]
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+        where = f" LOCATION '{location}/{schema_name}.db'" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name}{where}")
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", f"{location}/{table.replace('.', '/')}")
+    writer.saveAsTable(table)
