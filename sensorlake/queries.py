@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import devices as device_ops
-from sensorlake.operators import faults, quality, raw, registry, sequence, silver
+from sensorlake.operators import estimates, faults, models, quality, raw, registry, sequence, silver
 from sensorlake.operators import gold as gold_ops
 from sensorlake.plans import pipeline, refresh
 from sensorlake.plans.layers import Layers
@@ -309,6 +309,68 @@ def co2_exposure_minutes(spark: SparkSession, base: str) -> DataFrame:
     return sequence.co2_exposure_minutes(gridded)
 
 
+# --- estimates and samples ---------------------------------------------------------------
+
+def approx_distinct_devices_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour: exact reading count and a HyperLogLog estimate of distinct devices."""
+    return estimates.distinct_devices_hourly(Layers(spark, base).silver)
+
+
+def approx_hourly_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour: approximate median and 95th percentile of temperature and CO2."""
+    return estimates.hourly_quantiles(Layers(spark, base).silver)
+
+
+def approx_top_devices_by_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """The devices carrying the largest shares of all set anomaly flags."""
+    return estimates.top_devices_by_anomalies(Layers(spark, base).silver)
+
+
+def sample_readings_by_device(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """A seeded stratified sample of Silver: a fixed number of readings per device, with weights."""
+    return estimates.stratified_sample(Layers(spark, base).silver, seed)
+
+
+def approx_distinct_event_ids_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivery day: decoded records and an estimate of their distinct event ids."""
+    layers = Layers(spark, base)
+    carry = ("batch_date",)
+    decoded = raw.decode(raw.line_scan(layers.feed, carry=carry), carry=carry)
+    return estimates.distinct_event_ids_daily(decoded)
+
+
+# --- models -------------------------------------------------------------------------------
+
+def device_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Devices clustered by their hour-of-day temperature and CO2 profiles."""
+    return models.device_profile_clusters(Layers(spark, base).silver)
+
+
+def battery_depletion_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """When each device's battery line since its last swap reaches 20%."""
+    layers = Layers(spark, base)
+    return models.battery_depletion_forecast(layers.silver, sequence.battery_swaps(layers.silver))
+
+
+def co2_next_hour_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next-hour mean CO2 per room from the trend of its recent hourly means."""
+    attributed = Layers(spark, base).attributed.where(F.col("room_code").isNotNull())
+    room_hours = attributed.groupBy("room_code", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.avg("co2").alias("avg_co2")
+    )
+    return models.co2_next_hour_forecast(room_hours)
+
+
+def reading_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
+    """Each Silver reading scored by its distance from the joint distribution of all readings."""
+    return models.reading_anomaly_score(Layers(spark, base).silver)
+
+
+def device_robust_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """Per device: temperature mean and deviation after trimming 3-sigma outliers to a fixed point."""
+    return models.robust_baseline(spark, Layers(spark, base).silver, run_dir(spark, "robust_baseline"))
+
+
 # --- fault injection ----------------------------------------------------------------------
 
 def inject_faults(spark: SparkSession, base: str) -> DataFrame:
