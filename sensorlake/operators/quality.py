@@ -36,6 +36,24 @@ def quality_by_delivery_day(classified_with_delivery: DataFrame) -> DataFrame:
     )
 
 
+# Every file attempt against its announced line count, stated in plain SQL over
+# ``deliveries`` and ``sensor_lines``.
+DELIVERY_RECONCILIATION_SQL = """
+WITH landed AS (
+    SELECT delivery_id, count(*) AS landed_lines FROM sensor_lines GROUP BY delivery_id
+)
+SELECT d.delivery_id, d.source_file, d.attempt,
+       d.attempt < max(d.attempt) OVER (PARTITION BY d.source_file) AS superseded,
+       d.declared_lines,
+       coalesce(l.landed_lines, 0) AS landed_lines,
+       CASE WHEN d.declared_lines IS NULL THEN 'undeclared'
+            WHEN coalesce(l.landed_lines, 0) = d.declared_lines THEN 'complete'
+            WHEN coalesce(l.landed_lines, 0) < d.declared_lines THEN 'short'
+            ELSE 'long' END AS status
+FROM deliveries AS d LEFT JOIN landed AS l ON d.delivery_id = l.delivery_id
+"""
+
+
 def delivery_reconciliation(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """Every file attempt against its announced line count; superseded attempts flagged."""
     landed = lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("landed_lines"))

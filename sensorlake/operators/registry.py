@@ -18,6 +18,22 @@ from sensorlake.functions.flags import flag_sum, hour_label
 _TIE_ORDER = ("room_code", "model", "firmware", "sample_seconds", "installed_at", "retired_at")
 _REGISTRY_COLUMNS = ("device_id", "room_code", "model", "firmware", "sample_seconds", "installed_at", "retired_at", "updated_at")
 
+# The current registry version of each device, stated in plain SQL over the ``devices`` table.
+REGISTRY_CURRENT_SQL = """
+SELECT device_id, room_code, model, firmware, sample_seconds, installed_at, retired_at, updated_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY device_id
+        ORDER BY updated_at DESC NULLS LAST, room_code ASC NULLS FIRST, model ASC NULLS FIRST,
+                 firmware ASC NULLS FIRST, sample_seconds ASC NULLS FIRST,
+                 installed_at ASC NULLS FIRST, retired_at ASC NULLS FIRST
+    ) AS pick
+    FROM (SELECT DISTINCT device_id, room_code, model, firmware, sample_seconds,
+                          installed_at, retired_at, updated_at FROM devices) AS versions
+) AS ranked
+WHERE pick = 1
+"""
+
 
 def _one_version_per_update(devices: DataFrame) -> DataFrame:
     """One row per (device_id, updated_at): exact copies collapse; ties take the first by the tie order."""
