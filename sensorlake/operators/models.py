@@ -52,7 +52,9 @@ def device_profile_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> Dat
     Returns one row per device: its cluster, its distance to the cluster centre in
     standard units, the cluster's size and the device's overall means.
     """
-    profiles = device_hour_profiles(silver)
+    # One row per device, read by the scaler fit, the count, every k-means pass and the
+    # final assignment: kept in executor memory so Silver is computed once, not per pass.
+    profiles = device_hour_profiles(silver).persist()
     features = [f"t{h:02d}" for h in range(24)] + [f"c{h:02d}" for h in range(24)]
     vec = VectorAssembler(inputCols=features, outputCol="_raw").transform(profiles)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
