@@ -11,30 +11,34 @@ the current micro-batch and the state left by earlier ones; the state is one num
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 FIRST_SEQ_STATE = T.StructType([T.StructField("first_seq", T.LongType())])
 
 
-def _frames(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    parts = list(pdfs)
-    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+def _later_claims_marker():
+    """The grouped-state function for duplicate claims.
+
+    Built inside a factory, so Spark ships it to Python workers by value: executors
+    need pandas, not this package, on their path.
+    """
+
+    def mark(key, pdfs, state):
+        import pandas as pd
 
+        parts = list(pdfs)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if state.exists:
+            first = state.get[0]
+        else:
+            first = int(rows["arrival_seq"].min())
+            state.update((first,))
+        rows["is_duplicate"] = rows["arrival_seq"] > first
+        yield rows
 
-def _mark_later_claims(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _frames(pdfs)
-    if state.exists:
-        first = state.get[0]
-    else:
-        first = int(rows["arrival_seq"].min())
-        state.update((first,))
-    rows["is_duplicate"] = rows["arrival_seq"] > first
-    yield rows
+    return mark
 
 
 def mark_duplicate_claims(claims: DataFrame) -> DataFrame:
@@ -45,17 +49,25 @@ def mark_duplicate_claims(claims: DataFrame) -> DataFrame:
     """
     schema = T.StructType(claims.schema.fields + [T.StructField("is_duplicate", T.BooleanType(), False)])
     return claims.groupBy("event_id").applyInPandasWithState(
-        _mark_later_claims, schema, FIRST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout,
+        _later_claims_marker(), schema, FIRST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout,
     )
 
 
-def _emit_first_valid(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = _frames(pdfs)
-    first = rows.loc[[rows["arrival_seq"].idxmin()]]
-    state.update((int(first["arrival_seq"].iloc[0]),))
-    yield first
+def _first_valid_emitter():
+    """The grouped-state function for first valid rows (shipped by value, as above)."""
+
+    def emit(key, pdfs, state):
+        import pandas as pd
+
+        if state.exists:
+            return
+        parts = list(pdfs)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        first = rows.loc[[rows["arrival_seq"].idxmin()]]
+        state.update((int(first["arrival_seq"].iloc[0]),))
+        yield first
+
+    return emit
 
 
 def first_valid_rows(valid: DataFrame) -> DataFrame:
@@ -65,5 +77,5 @@ def first_valid_rows(valid: DataFrame) -> DataFrame:
     of an emitted id are dropped however they differ.
     """
     return valid.groupBy("event_id").applyInPandasWithState(
-        _emit_first_valid, valid.schema, FIRST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout,
+        _first_valid_emitter(), valid.schema, FIRST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout,
     )
