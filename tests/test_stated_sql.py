@@ -39,6 +39,6 @@ def _sorted(rows):
     ("registry_current", REGISTRY_CURRENT_SQL),
     ("delivery_reconciliation", DELIVERY_RECONCILIATION_SQL),
 ])
-def test_query_equals_reference_sql(spark, data_dir, name, sql):
+def test_query_equals_its_sql(spark, data_dir, name, sql):
     got = _sorted(tuple(r) for r in getattr(q, name)(spark, data_dir).collect())
     assert got == _sorted(_duck(data_dir, sql))
