@@ -47,17 +47,15 @@ def classified_stream(lines: DataFrame) -> DataFrame:
     """Every non-blank streamed line: ``arrival_seq, event_id, text, reason`` (null = valid)."""
     decoded = raw.decode(raw.line_scan(lines), keep_text=True)
     claims_id = ~F.col("json_error") & ~_missing(F.col("event_id")) & ~_missing(F.col("device_id"))
-    # The reason a line would get if it were not a duplicate; only claimed ids can be one.
+    # The reason a line would get if it were not a duplicate; only lines claiming an id can be one.
     pre = decoded.withColumn("_dup", F.lit(False)).select(
-        "arrival_seq", "event_id", "text", claims_id.alias("_claims"), raw.reason_column().alias("_reason"),
+        "arrival_seq", "event_id", "text", raw.reason_column().alias("_reason"), claims_id.alias("claims_id"),
     )
-    claims = mark_duplicate_claims(pre.where("_claims").drop("_claims"))
-    judged = claims.select(
+    judged = mark_duplicate_claims(pre, F.col("claims_id"))
+    return judged.select(
         "arrival_seq", "event_id", "text",
         F.when(F.col("is_duplicate"), F.lit("duplicates")).otherwise(F.col("_reason")).alias("reason"),
     )
-    unclaimed = pre.where(~F.col("_claims")).select("arrival_seq", "event_id", "text", F.col("_reason").alias("reason"))
-    return judged.unionByName(unclaimed)
 
 
 def _write_batch_part(df: DataFrame, path: str, batch_id: int, fmt: str) -> None:

@@ -11,7 +11,8 @@ the current micro-batch and the state left by earlier ones; the state is one num
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -30,6 +31,12 @@ def _later_claims_marker():
 
         parts = list(pdfs)
         rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        rows = rows.drop(columns=["_claims", "_key"])
+        if not key[0]:
+            # A line that claims no id: never a duplicate, and it leaves no state.
+            rows["is_duplicate"] = False
+            yield rows
+            return
         if state.exists:
             first = state.get[0]
         else:
@@ -41,14 +48,21 @@ def _later_claims_marker():
     return mark
 
 
-def mark_duplicate_claims(claims: DataFrame) -> DataFrame:
-    """Add ``is_duplicate`` to every line that claims an event id.
+def mark_duplicate_claims(lines: DataFrame, claims: Column) -> DataFrame:
+    """Add ``is_duplicate`` to every line.
 
-    A claim is a duplicate when an earlier line of the stream, in this micro-batch or
-    any before it, claimed the same id.
+    A line that claims an event id (``claims`` is true) is a duplicate when an earlier
+    line of the stream, in this micro-batch or any before it, claimed the same id.
+    Every line goes through the one grouped-state operator, so the stream is read and
+    decoded once: claiming lines are grouped by their id, the others each by their own
+    ``arrival_seq`` and never touch state.
     """
-    schema = T.StructType(claims.schema.fields + [T.StructField("is_duplicate", T.BooleanType(), False)])
-    return claims.groupBy("event_id").applyInPandasWithState(
+    schema = T.StructType(lines.schema.fields + [T.StructField("is_duplicate", T.BooleanType(), False)])
+    keyed = lines.withColumns({
+        "_claims": claims,
+        "_key": F.when(claims, F.col("event_id")).otherwise(F.col("arrival_seq").cast("string")),
+    })
+    return keyed.groupBy("_claims", "_key").applyInPandasWithState(
         _later_claims_marker(), schema, FIRST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout,
     )
 
