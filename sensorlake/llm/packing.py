@@ -69,7 +69,10 @@ class WordIds(dict):
         core = word.rstrip(PUNCTUATION)
         if len(core) < len(word) and (core.isalpha() or core.decode("utf-8", "replace").isalpha()):
             tail = word[len(core) :]
-            return (self.get(core) or self.encode(core)) + (self.get(tail) or self.encode(tail))
+            found = (self.get(core) or self.encode(core)) + (self.get(tail) or self.encode(tail))
+            if len(self) < MOST_WORDS // 2:
+                self[word] = found
+            return found
         text = word.decode("utf-8", "replace")
         if text.isascii():
             ids = [t.id for t in self.model.tokenize(text)] if text.isalpha() else self.tokenizer.encode(text, add_special_tokens=False).ids

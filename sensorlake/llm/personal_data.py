@@ -108,8 +108,7 @@ _ARROW = pa.struct([
 ])
 
 
-@F.arrow_udf(FOUND)
-def detect(texts: pa.Array) -> pa.Array:
+def _detect(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts:
         text = text.as_py() or ""
@@ -188,7 +187,6 @@ def sanitised_text(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
-@F.arrow_udf("struct<more:string,clean:string>")
 def _sanitise(texts: pa.Array, terms: pa.Array) -> pa.Array:
     rows = []
     for text, told in zip(texts.to_pylist(), terms.to_pylist()):
@@ -207,6 +205,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, text: str = "text", keep_text
     Null and empty texts have no spans and stay as they are.  Other columns and repeated rows
     pass through; no rows give no rows.
     """
+    detect, clean_terms = F.arrow_udf(_detect, FOUND), F.arrow_udf(_sanitise, "struct<more:string,clean:string>")
     rows = docs.withColumns({"_row": F.monotonically_increasing_id(), "_found": detect(F.col(text))})
     holds = F.length("_found.spans") > 0
     if not keep_text:
@@ -225,5 +224,5 @@ def sanitise(spark: SparkSession, docs: DataFrame, text: str = "text", keep_text
         return frame.select(*docs.columns, F.col("_out").alias("_found"))
 
     plain = out(rows.where(~holds), F.lit(""), F.col(text))
-    hit = rows.where(holds).join(told, F.col("_row") == F.col("_told_row"), "left").withColumn("_clean", _sanitise(F.col(text), F.col("_told")))
+    hit = rows.where(holds).join(told, F.col("_row") == F.col("_told_row"), "left").withColumn("_clean", clean_terms(F.col(text), F.col("_told")))
     return plain.unionByName(out(hit, F.col("_clean.more"), F.col("_clean.clean") if keep_text else F.lit(None).cast("string")))
