@@ -88,8 +88,8 @@ def quality_rules(
 ) -> DataFrame:
     """One row per document with its counts, ``furniture_words``, ``base_failed`` and ``kept``.
 
-    Documents that share their lowest line hash count as one when a line's documents are counted:
-    copies of one text, changed here and there, do not make its lines furniture.  Null hosts are
+    When a line's documents are counted, those that share the lowest hash among their other lines
+    count as one: copies of one text, changed here and there, do not make its lines furniture.  Null hosts are
     one host.  Null, empty and very short texts fail the base rules; no rows give no rows.
     """
     ruled = with_word_rules(docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text")), "text")
@@ -97,9 +97,10 @@ def quality_rules(
     ruled = ruled.select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", *counts, line_hashes(F.col("text")).alias("lines"))
     ruled = stage(spark, ruled, "line-hashes")
 
-    sketch = F.array_min(F.transform("lines", lambda x: x["line"]))
-    different = ruled.select("host", sketch.alias("like"), F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    different = different.groupBy("host", "line", "like").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("documents"))
+    lines = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
+    different = ruled.select("host", F.slice(lines, 1, 2).alias("lowest"), F.explode(lines).alias("line"))
+    like = F.when(F.col("line") == F.get("lowest", F.lit(0)), F.get("lowest", F.lit(1))).otherwise(F.get("lowest", F.lit(0)))
+    different = different.select("host", "line", like.alias("like")).distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
     hosts = ruled.groupBy("host").agg(F.count("*").alias("host_documents")).withColumnRenamed("host", "of")
     many = different.where(F.col("documents") > line_documents).join(hosts, F.col("host").eqNullSafe(F.col("of")))
     furniture = many.where(F.col("documents") > line_share * F.col("host_documents")).select("of", F.col("line").alias("common"))

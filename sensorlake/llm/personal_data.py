@@ -123,11 +123,9 @@ def _document_counts(spark: SparkSession, docs: DataFrame, terms: DataFrame) ->
 
     A filter of fixed size, shared with all tasks, lets through the terms asked for and few others.
     """
-    slots = np.zeros(FILTER_SLOTS // 8, dtype=np.uint8)
-    slot = F.crc32("term") % FILTER_SLOTS
-    for row in terms.select((slot / 8).cast("int").alias("byte"), F.shiftleft(F.lit(1), (slot % 8).cast("int")).alias("bit")).groupBy("byte").agg(F.bit_or("bit")).toLocalIterator():
-        slots[row[0]] = row[1]
-    shared = spark.sparkContext.broadcast(np.unpackbits(slots, bitorder="little").tobytes())
+    slots = np.zeros(FILTER_SLOTS, dtype=np.uint8)
+    slots[terms.select((F.crc32("term") % FILTER_SLOTS).alias("slot")).distinct().toPandas()["slot"]] = 1
+    shared = spark.sparkContext.broadcast(slots.tobytes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, held = shared.value, Counter()

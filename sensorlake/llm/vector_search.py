@@ -106,12 +106,14 @@ def top_inner_products(
     def every(count: int) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    offered = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")).select("size", "block", every(turns).alias("turn"), "row", "id", "vector")
+    names = ["held_size", "held_block", "held_turn", "held_row", "held_id", "held_vector"]
+    offered = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")).select("size", "block", every(turns).alias("turn"), "row", "id", "vector").toDF(*names)
     queries = rows.where("asks").withColumn("turn", F.pmod(F.xxhash64("row"), F.lit(turns)).cast("int")).select("size", every(blocks).alias("block"), "turn", "row", "id", "vector")
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        flat = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return table.column("row").to_numpy(), table.column("id").to_numpy(), flat.astype(np.int64).reshape(table.num_rows, -1)
+        row, id_, vector = table.columns[-3:]
+        flat = vector.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return row.to_numpy(), id_.to_numpy(), flat.astype(np.int64).reshape(table.num_rows, -1)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: dict[str, list] = {"query_row": [], "query_id": [], "vec_id": [], "score": []}
@@ -127,8 +129,7 @@ def top_inner_products(
                 found["score"] += scores.tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
-    key = ["size", "block", "turn"]
-    best = queries.groupBy(*key).cogroup(offered.groupBy(*key)).applyInArrow(search, "query_row long, query_id long, vec_id long, score long")
+    best = queries.groupBy("size", "block", "turn").cogroup(offered.groupBy(*names[:3])).applyInArrow(search, "query_row long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

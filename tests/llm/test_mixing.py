@@ -30,7 +30,7 @@ def made_up_documents():
     rng = random.Random(4)
     sources = ["b", "a", None, "Z", "é", "hot", "empty"]
     rows = [(i, " ".join(["w"] * rng.randrange(0, 60)), rng.choice(sources[:5] + ["hot"] * 5)) for i in range(900)]
-    return rows + [(1000, None, "empty"), (1001, "", "empty"), (1002, "x " * 5000, "a"), (None, "a b", "b"), *[(7, "same row", "b")] * 3]
+    return rows + [(1000, None, "empty"), (1001, "", "empty"), (1002, "x " * 5000, "a"), (None, "a b", "b"), *[(2000, "same row", "b")] * 3]
 
 
 def test_budgets_are_met_to_the_word(spark):
@@ -64,7 +64,7 @@ def test_documents_stay_whole(spark):
     for r in mixed.collect():
         assert (r.doc_id, r.text, r.source) in set(rows)
         copies[r.doc_id, len(r.text.split())] += 1
-    assert {k: v for k, v in copies.items() if k[0] != 7} == {k: v for k, v in taken.items() if k[0] != 7}
+    assert {k: v for k, v in copies.items() if k[0] != 2000} == {k: v for k, v in taken.items() if k[0] != 2000}
 
 
 def test_no_rows_and_no_words(spark):
