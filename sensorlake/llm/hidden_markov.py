@@ -166,10 +166,10 @@ def fit(spark: SparkSession, coded: DataFrame, share: np.ndarray, states: int =
         model = HiddenMarkov.from_counts(*sums, share)
 
     for _ in range(passes):
-        shared = spark.sparkContext.broadcast(model)
+        shared = spark.sparkContext.broadcast((model.start, model.moves, model.emits))
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = shared.value
+            held = HiddenMarkov(*shared.value)
             start, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((size, states))
             for some in _stretches(x.as_py() for b in batches for x in b.column(0)):
                 a, b, c, _ = held.expected(some)
@@ -251,11 +251,12 @@ def language_scores(
 
     share = np.concatenate([mass, known[RARE_SYMBOLS:] + 0.5])
     model = fit(spark, coded.where("learned"), share / share.sum(), states, passes)
-    trained = spark.sparkContext.broadcast((model, np.log10(mass)))
+    trained = spark.sparkContext.broadcast((model.start, model.moves, model.emits, np.log10(mass)))
 
     @F.arrow_udf("double")
     def likelihood(texts: pa.Array) -> pa.Array:
-        held, rare_mass = trained.value
+        *parameters, rare_mass = trained.value
+        held = HiddenMarkov(*parameters)
         scores = []
         for at in range(0, len(texts), 4000):
             some = [np.frombuffer(t.as_py(), dtype="<u2") for t in texts[at : at + 4000]]

@@ -15,9 +15,9 @@ from sensorlake.session import stage
 #: A line counts as furniture above this many different documents and this share of its host's documents.
 LINE_DOCUMENTS = 10
 LINE_SHARE = 0.02
-#: A document needs this many words, and this share of its words, outside furniture.
-LEAST_WORDS = 10
+#: A document needs this share of its words outside furniture, and this many words in all.
 LEAST_SHARE = 0.2
+LEAST_WORDS = 10
 WINDOW_WORDS = 5
 MOST_REPEATED = 20
 
@@ -110,6 +110,5 @@ def quality_rules(
     removed = removed.groupBy("row").agg(F.sum("words").alias("furniture_words"))
     judged = ruled.drop("lines").join(removed, "row", "left")
     judged = judged.withColumn("furniture_words", F.coalesce("furniture_words", F.lit(0)))
-    left = F.col("n_words") - F.col("furniture_words")
-    depleted = (left < LEAST_WORDS) | (left < LEAST_SHARE * F.col("n_words"))
+    depleted = F.col("n_words") - F.col("furniture_words") < LEAST_SHARE * F.col("n_words")
     return judged.select("doc_id", *counts, "furniture_words", base_failed().alias("base_failed"), (~base_failed() & ~depleted).alias("kept"))

@@ -144,12 +144,12 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, may_learn: Co
 
 def score(spark: SparkSession, docs: DataFrame, model: FactorisationMachine, text: str = "text", into: str = "score") -> DataFrame:
     """Add the probability that a text is good; null texts score as empty ones."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model.bias, model.weights, model.factors))
 
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
-        values = list(texts)
-        parts = [shared.value.probability(values[i : i + 256]) for i in range(0, len(values), 256)]
+        held, values = FactorisationMachine(*shared.value), list(texts)
+        parts = [held.probability(values[i : i + 256]) for i in range(0, len(values), 256)]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return docs.withColumn(into, probability(F.col(text).cast("binary")))
