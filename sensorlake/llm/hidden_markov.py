@@ -156,8 +156,8 @@ def fit(spark: SparkSession, coded: DataFrame, share: np.ndarray, states: int =
     model = HiddenMarkov.from_counts(
         np.ones(states), 20 * np.eye(states) + 1, size * share[:, None] * random.gamma(1.0, 1.0, (size, states)), share
     )
-    first = coded.orderBy(F.xxhash64("row")).select("symbols").limit(FIRST_STRETCHES // 8).collect()
-    first = list(_stretches(iter([bytes(r[0]) for r in first])))
+    first = stage(spark, coded.orderBy(F.xxhash64("row")).select("symbols").limit(FIRST_STRETCHES // 8), "first-texts")
+    first = list(_stretches(iter([bytes(r[0]) for r in first.collect()])))
     if not first:
         return model
     sample = np.concatenate(first)[:FIRST_STRETCHES]
@@ -209,9 +209,10 @@ def language_scores(
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(may_learn, F.lit(False)).alias("learned"))
     counts = stage(spark, token_counts(named.where("learned")), "word-counts")
     train_tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("count"), "word").limit(frequent_words).collect()
+    top = stage(spark, counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("count"), "word").limit(frequent_words), "frequent-words")
+    top = sorted(((bytes(w), c) for w, c in top.collect()), key=lambda x: (-x[1], x[0]))
     ends = counts.where(F.col("word") == F.lit(END)).first()
-    top = [(END, ends["count"] if ends else 0), *[(bytes(w), c) for w, c in top]]
+    top = [(END, ends["count"] if ends else 0), *top]
     symbol = {w: RARE_SYMBOLS + i for i, (w, _) in enumerate(top)}
     known = np.array([0.0] * RARE_SYMBOLS + [c for _, c in top])
     shared = spark.sparkContext.broadcast((symbol, np.log10(known + 0.5)))

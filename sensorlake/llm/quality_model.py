@@ -133,13 +133,15 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, may_learn: Co
     chosen = usable.orderBy(F.xxhash64("id"), "label").limit(most)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")).join(chosen, "id")
 
-    @F.pandas_udf("at array<long>, value array<double>")
+    @F.pandas_udf("at binary, value binary")
     def described(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([features(t) for t in texts], columns=["at", "value"])
+        found = [features(t) for t in texts]
+        return pd.DataFrame({"at": [a.astype("<u4").tobytes() for a, _ in found], "value": [v.astype("<f4").tobytes() for _, v in found]})
 
-    found = rows.select("id", "label", described("text").alias("x")).select("id", "label", "x.*").toPandas().sort_values(["id", "label"], kind="stable")
-    examples = list(zip(map(np.asarray, found["at"]), map(np.asarray, found["value"])))
-    return fit(examples, found["label"].to_numpy(dtype=np.float64))
+    found = rows.select("id", "label", described("text").alias("x")).select("id", "label", "x.*").collect()
+    found.sort(key=lambda r: (r.id, r.label, r.at, r.value))
+    examples = [(np.frombuffer(r.at, "<u4"), np.frombuffer(r.value, "<f4")) for r in found]
+    return fit(examples, np.array([r.label for r in found], dtype=np.float64))
 
 
 def score(spark: SparkSession, docs: DataFrame, model: FactorisationMachine, text: str = "text", into: str = "score") -> DataFrame:
