@@ -48,21 +48,42 @@ def trim_line(line: Column) -> Column:
     return F.when(needs_trim, F.regexp_replace(line, _TRIM_PATTERN, "")).otherwise(line)
 
 
-def is_single_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object and nothing else.
+def parse_line(text: Column) -> Column:
+    """Everything that takes a JSON parser or a scan of the line, as one struct.
 
-    ``parsed`` is the strict ``from_json`` result of the text: a corrupt record marks a
-    grammar error.  The parser stops after the first value, so trailing content is
-    caught by parsing ``[text,0]`` as an array: it has exactly two elements only when
-    the text is one complete value followed by nothing.
+    ``parsed`` is the strict reading; ``pair`` counts the elements of ``[text,0]``; ``alone``
+    tells whether ``[text]`` has one element; ``respelled`` marks lines with a number that the
+    parser would spell differently (``18.50``, ``1E2``, more digits than a double holds).
     """
-    return (
-        text.startswith("{")
-        & parsed["_corrupt"].isNull()
-        & (F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))), F.lit(-1)) == 2)
+    alone = F.when(text.contains("]"), F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1).otherwise(True)
+    return F.struct(
+        decode_record(text).alias("parsed"),
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).alias("pair"),
+        alone.alias("alone"),
+        text.rlike(r":\s*-?(?:[0-9]+\.[0-9]+0[,}\s]|[0-9.]+[eE]|[0-9.]{17})").alias("respelled"),
     )
 
 
+def is_single_json_object(text: Column, line: Column) -> Column:
+    """True when ``text`` is exactly one JSON object and nothing else; ``line`` is its ``parse_line``.
+
+    A corrupt record marks a grammar error.  The parser stops after the first value, so trailing
+    content is caught by parsing ``[text,0]``: it has exactly two elements only when the text is
+    one value, or when text after the value closes the array itself, which ``[text]`` shows.
+    """
+    whole = (line["pair"] == 2) & line["alone"]
+    return text.startswith("{") & text.endswith("}") & line["parsed"]["_corrupt"].isNull() & F.coalesce(whole, F.lit(False))
+
+
+def field_text(text: Column, line: Column, field: str) -> Column:
+    """A decoded field, with numbers as the line spells them."""
+    value = line["parsed"][field]
+    written = F.regexp_extract(text, rf'(?s)^.*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = (written.try_cast("double") == value.try_cast("double")) | value.isin('"Infinity"', '"-Infinity"')
+    # nested, because Spark may evaluate both sides of an ``and`` to share their parts
+    return F.when(line["respelled"], F.when((written != "") & same, written).otherwise(value)).otherwise(value)
+
+
 def decode_record(text: Column) -> Column:
     """Parse a trimmed line strictly: a struct with the eight reading fields and ``_corrupt``.
 
@@ -85,12 +106,12 @@ def numeric_value(value: Column) -> Column:
 def truncated_int(value: Column) -> Column:
     """A numeric value truncated toward zero to a 32-bit integer; null when not numeric or out of range.
 
-    Goes through a wide decimal so that ``412.7`` becomes 412 rather than failing the
-    cast, and falls back to a double for exponents the decimal cannot hold.
+    The fraction is cut from the text, so no rounding can carry into the whole part; only
+    numbers with an exponent go through a wide decimal or, beyond its range, a double.
     """
-    via_decimal = value.try_cast("decimal(38,18)").try_cast("int")
-    via_double = value.try_cast("double").try_cast("int")
-    return F.when(is_numeric_text(value), F.coalesce(via_decimal, via_double))
+    whole = F.regexp_replace(F.substring_index(value, ".", 1), r"^([+-]?)\z", "$10").try_cast("int")
+    scaled = F.coalesce(value.try_cast("decimal(38,18)").try_cast("int"), value.try_cast("double").try_cast("int"))
+    return F.when(is_numeric_text(value), F.when(value.rlike("[eE]"), scaled).otherwise(whole))
 
 
 def silver_timestamp(value: Column) -> Column:

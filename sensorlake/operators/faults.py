@@ -33,7 +33,7 @@ def _pick(values, idx):
 
 
 def _n():
-    digits = F.regexp_extract(F.col("event_id"), r"^evt_([0-9]+)$", 1)
+    digits = F.regexp_extract(F.col("event_id"), r"^evt_([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("decimal(38,0)"))
 
 
@@ -43,8 +43,8 @@ def inject_faults(readings: DataFrame) -> DataFrame:
     with_n = readings.withColumn("_n", n)
     n = F.col("_n")
     faulty = F.pmod(n, F.lit(10)) == 3
-    kind = F.when(faulty, F.pmod(F.floor(n / 10), F.lit(8)).cast("int"))
-    idx = F.pmod(F.floor(n / 80), F.lit(3)).cast("int")
+    kind = F.when(faulty, F.floor(F.pmod(n, F.lit(80)).cast("int") / 10).cast("int"))
+    idx = F.floor(F.pmod(n, F.lit(240)).cast("int") / 80).cast("int")
     k = F.col("_kind")
     ts_text = F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss")
     out = with_n.withColumn("_kind", kind).select(
@@ -66,15 +66,11 @@ def inject_faults(readings: DataFrame) -> DataFrame:
 
 def inject_duplicates(faulted: DataFrame) -> DataFrame:
     """Every row (``copy`` false, ``seq`` n) plus an exact copy of rows with n mod 97 = 0."""
-    n = _n()
-    base = faulted.withColumn("_n", n)
-    seq = F.col("_n").try_cast("bigint")
-    originals = base.withColumn("seq", seq).withColumn("copy", F.lit(False))
-    copies = (
-        base.where(F.pmod(F.col("_n"), F.lit(COPY_EVERY)) == 0)
-        .withColumn("seq", seq + F.lit(COPY_SEQ_OFFSET)).withColumn("copy", F.lit(True))
-    )
-    return originals.unionByName(copies).drop("_n")
+    rows = faulted.withColumn("_n", _n())
+    copied = F.when(F.pmod(F.col("_n"), F.lit(COPY_EVERY)) == 0, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    rows = rows.withColumn("copy", F.explode(copied))
+    seq = F.col("_n").try_cast("bigint") + F.when(F.col("copy"), F.lit(COPY_SEQ_OFFSET)).otherwise(0)
+    return rows.withColumn("seq", seq).select(*faulted.columns, "seq", "copy")
 
 
 def injection_summary(injected: DataFrame) -> DataFrame:

@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.parsing import (
-    decode_record,
+    field_text,
     is_numeric_text,
     is_single_json_object,
     numeric_value,
+    parse_line,
     raw_timestamp_ok,
     trim_line,
 )
@@ -47,16 +48,16 @@ def decode(scanned: DataFrame, keep_text: bool = False, carry: tuple[str, ...] =
 
     ``json_error`` is true for anything that is not exactly one object; its fields are null.
     """
-    parsed = scanned.withColumn("_parsed", decode_record(F.col("text")))
-    ok = is_single_json_object(F.col("text"), F.col("_parsed"))
-    fields = [F.when(ok, F.col("_parsed")[f]).alias(f) for f in READING_FIELDS]
-    extra = ([F.col("text")] if keep_text else []) + [F.col(c) for c in carry]
     # The one-element ``inline`` is a plan barrier: Catalyst pushes filters through plain
     # projections by inlining their expressions, which would re-run the JSON parser once
     # per referenced field.  Filters cannot move below a generator, so each line is
     # parsed exactly once.
-    record = F.struct(F.col("arrival_seq"), (~ok).alias("json_error"), *fields, *extra)
-    return parsed.select(F.inline(F.array(record)))
+    columns = ["arrival_seq", "text", *carry]
+    lines = scanned.select(F.inline(F.array(F.struct(*columns, parse_line(F.col("text")).alias("_line")))))
+    text, line = F.col("text"), F.col("_line")
+    ok = is_single_json_object(text, line)
+    fields = [F.when(ok, field_text(text, line, f)).alias(f) for f in READING_FIELDS]
+    return lines.select("arrival_seq", (~ok).alias("json_error"), *fields, *(["text"] if keep_text else []), *carry)
 
 
 def in_bounds(value: Column, measure: str) -> Column:
@@ -73,23 +74,18 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def _first_claims(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("event_id").agg(F.min("arrival_seq").alias("_first_seq"))
-
-
 def mark_duplicates(decoded: DataFrame) -> DataFrame:
     """Add ``_dup``: an earlier line passing rules 1-2 has the same event_id."""
     claims_id = ~F.col("json_error") & ~_missing(F.col("event_id")) & ~_missing(F.col("device_id"))
-    tagged = decoded.withColumn("_claim_key", F.when(claims_id, F.col("event_id")))
-    first = _first_claims(
-        tagged.where(F.col("_claim_key").isNotNull()).select(F.col("_claim_key").alias("event_id"), "arrival_seq")
-    ).withColumnRenamed("event_id", "_claim_key")
-    # Lines that claim no id carry a null key: they match nothing and, if numerous, form
-    # one skewed partition that adaptive execution splits across tasks.
+    # Lines that claim no id have a null key; a second key spreads them over all partitions.
+    spread = F.when(claims_id, F.lit(0)).otherwise(1 + F.pmod(F.col("arrival_seq"), F.lit(9973)))
+    tagged = decoded.withColumns({"_claim_key": F.when(claims_id, F.col("event_id")), "_spread": spread.cast("long")})
+    claims = tagged.where(F.col("_claim_key").isNotNull()).groupBy("_claim_key").agg(F.min("arrival_seq").alias("_first_seq"))
+    first = claims.withColumn("_spread", F.pmod("_first_seq", F.lit(1)))
     return (
-        tagged.join(first, "_claim_key", "left")
+        tagged.join(first, ["_claim_key", "_spread"], "left")
         .withColumn("_dup", F.coalesce(F.col("arrival_seq") > F.col("_first_seq"), F.lit(False)))
-        .drop("_first_seq", "_claim_key")
+        .drop("_first_seq", "_claim_key", "_spread")
     )
 
 
@@ -156,8 +152,8 @@ def field_profile(scanned: DataFrame) -> DataFrame:
     Each record's keys are decoded into a map of variants; a key repeated inside one
     record counts once, with its last value (as a JSON reader keeps it).
     """
-    parsed = scanned.withColumn("_parsed", decode_record(F.col("text")))
-    records = parsed.where(is_single_json_object(F.col("text"), F.col("_parsed"))).select(
+    lines = scanned.select(F.inline(F.array(F.struct("text", parse_line(F.col("text")).alias("_line")))))
+    records = lines.where(is_single_json_object(F.col("text"), F.col("_line"))).select(
         F.from_json("text", "map<string,variant>").alias("m")
     )
     entries = F.map_entries(F.col("m"))

@@ -28,7 +28,7 @@ TYPED_COLUMNS = (
 
 def typed(decoded: DataFrame) -> DataFrame:
     """Type every decoded record; failed conversions become null and never fail the job."""
-    return decoded.where(~F.col("json_error")).select(
+    values = F.struct(
         "arrival_seq", "event_id", "device_id",
         silver_timestamp(F.col("timestamp")).alias("timestamp"),
         numeric_value(F.col("temperature")).alias("temperature"),
@@ -37,6 +37,8 @@ def typed(decoded: DataFrame) -> DataFrame:
         truncated_int(F.col("battery")).alias("battery"),
         "status",
     )
+    # As in decode, the generator keeps later filters from repeating the typing.
+    return decoded.where(~F.col("json_error")).select(F.inline(F.array(values)))
 
 
 def passes_silver_rules() -> Column:

@@ -63,13 +63,13 @@ WHITESPACE_CLASS = (
 
 # A text that reads in full as a decimal number (optional sign, digits with an optional
 # fraction, optional exponent).  No surrounding spaces, no NaN or Infinity.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Raw validator's timestamp shape: four-digit year, one- or two-digit other fields.
-RAW_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+RAW_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Silver's timestamp shape: the exact zero-padded form yyyy-MM-dd'T'HH:mm:ss.
-SILVER_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SILVER_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SILVER_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 # Hour label used by Gold: the UTC hour of the reading.

@@ -12,9 +12,9 @@ import math
 import re
 
 WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
-NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-RAW_TS = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$")
-SILVER_TS = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
+RAW_TS = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\Z")
+SILVER_TS = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\Z")
 FIELDS = ("event_id", "device_id", "timestamp", "temperature", "humidity", "co2", "battery", "status")
 BOUNDS = {"temperature": (-20, 80), "humidity": (0, 100), "battery": (0, 100)}
 
@@ -23,6 +23,10 @@ class _Obj(dict):
     pass
 
 
+class _Number(str):
+    """A number as the text spells it."""
+
+
 def _no_constants(name):
     raise ValueError(name)
 
@@ -48,12 +52,12 @@ def scan(feed_rows):
 def decode(text):
     """Reading fields as text, or None for a line that is not one JSON object."""
     try:
-        obj = json.loads(text, object_pairs_hook=_Obj, parse_constant=_no_constants)
+        obj = json.loads(text, object_pairs_hook=_Obj, parse_constant=_no_constants, parse_float=_Number, parse_int=_Number)
     except ValueError:
         return None
     if not isinstance(obj, _Obj):
         return None
-    out = {}
+    out, plain = {}, json.loads(text)
     for f in FIELDS:
         v = obj.get(f)
         if v is None:
@@ -62,10 +66,8 @@ def decode(text):
             out[f] = v
         elif isinstance(v, bool):
             out[f] = "true" if v else "false"
-        elif isinstance(v, float):
-            out[f] = repr(v)
         else:
-            out[f] = json.dumps(v, separators=(",", ":")) if isinstance(v, (dict, list)) else str(v)
+            out[f] = json.dumps(plain[f], separators=(",", ":"))
     return out
 
 
