@@ -9,6 +9,7 @@ the driver, never readings.
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -226,8 +227,7 @@ def _chi2_sf(x: Column, dof: int) -> Column:
 
 # --- robust baseline by iterated trimming -------------------------------------------------------
 
-def robust_baseline(spark: SparkSession, silver: DataFrame, work_dir: str, sigmas: float = 3.0,
-                    max_rounds: int = 1000) -> DataFrame:
+def robust_baseline(spark: SparkSession, silver: DataFrame, work_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Per device: trim temperatures beyond ``sigmas`` population deviations until none go.
 
     Each round's kept set is the values inside an interval that only narrows, so a
@@ -263,7 +263,7 @@ def robust_baseline(spark: SparkSession, silver: DataFrame, work_dir: str, sigma
         lo.alias("lo"), hi.alias("hi"), F.lit(False).alias("done"),
     )
     done_parts: list[str] = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # every pass drops a value or ends a device
         tag = f"{round_no}-{uuid.uuid4().hex[:8]}"
         path = f"{work_dir}/state-{tag}"
         state.write.mode("overwrite").parquet(path)
@@ -285,8 +285,6 @@ def robust_baseline(spark: SparkSession, silver: DataFrame, work_dir: str, sigma
             F.col("n").alias("prev_n"), "mean", "stddev",
             new_lo.alias("lo"), new_hi.alias("hi"), unchanged.alias("done"),
         )
-    else:
-        raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
     out = spark.read.parquet(*done_parts)
     return out.select(
         "device_id", F.col("iterations").cast("int").alias("iterations"), F.col("prev_n").alias("kept"),

@@ -84,16 +84,15 @@ def carry_forward(df: DataFrame, key: Sequence[str], order: Sequence[str], cols:
 def rolling_window(df: DataFrame, key: str, ts: str, seconds: int, aggs: dict[str, Column]) -> DataFrame:
     """Trailing time-window aggregates over ``[t - seconds, t]`` per ``key`` (ties included).
 
-    Each row is processed in its own day; readings from the last ``seconds`` of the
-    previous day are copied into the day as a halo, used for windows but not output.
+    Each row is processed in its own day; readings are also copied into every later day
+    that their ``seconds`` reach, as a halo that is used for windows but not output.
     """
     secs = F.unix_seconds(F.col(ts))
     base = df.withColumn("_secs", secs).withColumn("_bucket", F.floor(F.col("_secs") / DAY_SECONDS))
     home = base.withColumn("_home", F.lit(True))
-    halo = (
-        base.where(F.col("_secs") >= (F.col("_bucket") + 1) * DAY_SECONDS - seconds)
-        .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_home", F.lit(False))
-    )
+    last = F.floor((F.col("_secs") + seconds) / DAY_SECONDS)
+    reaching = base.where(last > F.col("_bucket"))
+    halo = reaching.withColumn("_bucket", F.explode(F.sequence(F.col("_bucket") + 1, last))).withColumn("_home", F.lit(False))
     window = Window.partitionBy(key, "_bucket").orderBy("_secs").rangeBetween(-seconds, 0)
     out = home.unionByName(halo).select("*", *[agg.over(window).alias(name) for name, agg in aggs.items()])
     return out.where("_home").drop("_secs", "_bucket", "_home")
