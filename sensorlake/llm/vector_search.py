@@ -26,7 +26,7 @@ BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 4096
 SCALE = 256
 #: Share of the lists read before each look at the bounds.
-DEPTHS = (1 / 32, 1 / 8, 1 / 4, 3 / 8, 1 / 2, 5 / 8, 3 / 4, 1.0)
+DEPTHS = (1 / 8, 1 / 4, 3 / 8, 1 / 2, 3 / 4, 1.0)
 
 
 class SortedLists:
@@ -43,23 +43,26 @@ class SortedLists:
         if n <= 4 * k:
             return np.arange(n)
         rising = query > 0
-        order = np.where(rising, self.order[::-1], self.order)
-        gains = np.where(rising, self.values[::-1], self.values) * query.astype(np.float64)
-        least = gains[-1]
-        slack = 1e-12 * np.abs(gains[[0, -1]]).sum()  # doubles round beyond 2**53
-        total, met, read = np.zeros(n), np.zeros((n, dims), dtype=bool), 0
+        weight = query.astype(np.float64)
+
+        def part(lists: np.ndarray, start: int, stop: int) -> np.ndarray:
+            return np.where(rising, lists[::-1][start:stop], lists[start:stop])
+
+        least = part(self.values, n - 1, n)[0] * weight
+        slack = 1e-12 * (np.abs(least).sum() + np.abs(part(self.values, 0, 1)[0] * weight).sum())  # doubles round beyond 2**53
+        total, met, read = np.zeros(n), np.zeros((n, dims)), 0
         able = np.arange(n)
         for depth in DEPTHS:
             upto = math.ceil(n * depth)
-            rows = order[read:upto]
-            total += np.bincount(rows.ravel(), gains[read:upto].ravel(), minlength=n)
-            met[rows, np.arange(dims)] = True
-            last, read = gains[upto - 1], upto
-            known = met.astype(np.float64) @ np.stack([least, last], axis=1)
+            rows, gains = part(self.order, read, upto), part(self.values, read, upto) * weight
+            total += np.bincount(rows.ravel(), gains.ravel(), minlength=n)
+            met[rows, np.arange(dims)] = 1.0
+            last, read = gains[-1], upto
+            known = met @ np.stack([least, last], axis=1)
             low = total + least.sum() - known[:, 0]
             high = total + last.sum() - known[:, 1]
             able = np.flatnonzero(high + slack >= np.partition(low, n - k)[n - k] - slack)
-            if len(able) <= max(4 * k, n // 32):
+            if len(able) <= max(4 * k, n // 8):
                 break
         return able
 
