@@ -1,11 +1,14 @@
 """Exact search for the vectors with the highest inner product, without random access.
 
 Every dimension of a block of vectors is a list sorted by value.  A query reads all lists in
-step, each from the end that helps it most, and keeps for every vector the sum of what it has
-read.  What an unread list can still give lies between the list's far end and the value last
-read, so every vector has a lower and an upper bound of its score; vectors not met yet share one
-upper bound.  Reading stops once few vectors can still reach the k-th best lower bound, and
-those few get their exact scores.
+step, each from the end that helps it most.  What an unread entry can still give lies between
+the list's far end and the value last read, so every vector has a lower and an upper bound of its
+score.  Reading stops once few vectors can still reach the k-th best lower bound, and those few
+get their exact scores.
+
+Queries that have read equally far share what they read: two matrices hold, for every vector, the
+values read so far and the bounds of the unread ones, and one product gives the bounds of all
+these queries at once.
 
 Queries and vectors meet in pairs of bounded blocks, so no task holds more than one block of
 either at a time, and each block's k best are merged at the end.
@@ -14,6 +17,7 @@ either at a time, and each block's k best are merged at the end.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +29,10 @@ from sensorlake.session import stage
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 4096
 SCALE = 256
+#: Queries that read the lists together.
+TOGETHER = 256
 #: Share of the lists read before each look at the bounds.
-DEPTHS = (1 / 8, 1 / 4, 3 / 8, 1 / 2, 3 / 4, 1.0)
+DEPTHS = (1 / 4, 1 / 2, 3 / 4, 1.0)
 
 
 class SortedLists:
@@ -34,42 +40,49 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, axis=0)
-
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Positions of every vector that can be among the k best for the query, ties included."""
-        n, dims = self.vectors.shape
+        self.exact = vectors.astype(np.float64)
+        self.lists = np.sort(self.exact, axis=0)
+        self.read = cache(self.read)
+
+    def read(self, depth: float) -> tuple[np.ndarray, np.ndarray]:
+        """Least and most that every vector's components can be after reading this share of the lists.
+
+        The left half of the columns is read from the high end, for positive weights; the right
+        half from the low end, for negative ones.  Values equal to the last one are read too.
+        """
+        upto = math.ceil(len(self.lists) * depth)
+        lowest, highest = self.lists[0], self.lists[-1]
+        from_top, from_bottom = self.lists[-upto], self.lists[upto - 1]
+        worst = [np.where(self.exact >= from_top, self.exact, lowest), np.where(self.exact <= from_bottom, self.exact, highest)]
+        best = [np.maximum(self.exact, from_top), np.minimum(self.exact, from_bottom)]
+        return np.hstack(worst), np.hstack(best)
+
+    def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, the positions of every vector that can be among its k best, ties included."""
+        n = len(self.vectors)
+        found = [np.arange(n)] * len(queries)
         if n <= 4 * k:
-            return np.arange(n)
-        rising = query > 0
-        weight = query.astype(np.float64)
-
-        def part(lists: np.ndarray, start: int, stop: int) -> np.ndarray:
-            return np.where(rising, lists[::-1][start:stop], lists[start:stop])
-
-        least = part(self.values, n - 1, n)[0] * weight
-        slack = 1e-12 * (np.abs(least).sum() + np.abs(part(self.values, 0, 1)[0] * weight).sum())  # doubles round beyond 2**53
-        total, met, read = np.zeros(n), np.zeros((n, dims)), 0
-        able = np.arange(n)
+            return found
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
+        largest = np.abs(self.lists[[0, -1]]).max(axis=0)
+        slack = 1e-12 * (np.abs(weights) @ np.tile(largest, 2))  # doubles round beyond 2**53
+        reading = np.arange(len(queries))
         for depth in DEPTHS:
-            upto = math.ceil(n * depth)
-            rows, gains = part(self.order, read, upto), part(self.values, read, upto) * weight
-            total += np.bincount(rows.ravel(), gains.ravel(), minlength=n)
-            met[rows, np.arange(dims)] = 1.0
-            last, read = gains[-1], upto
-            known = met @ np.stack([least, last], axis=1)
-            low = total + least.sum() - known[:, 0]
-            high = total + last.sum() - known[:, 1]
-            able = np.flatnonzero(high + slack >= np.partition(low, n - k)[n - k] - slack)
-            if len(able) <= max(4 * k, n // 8):
+            worst, best = self.read(depth)
+            low, high = weights[reading] @ worst.T, weights[reading] @ best.T
+            bar = np.partition(low, n - k, axis=1)[:, n - k] - 2 * slack[reading]
+            able = high >= bar[:, None]
+            done = (able.sum(axis=1) <= max(4 * k, n // 8)) | (depth == DEPTHS[-1])
+            for at in np.flatnonzero(done):
+                found[reading[at]] = np.flatnonzero(able[at])
+            reading = reading[~done]
+            if not len(reading):
                 break
-        return able
+        return found
 
 
-def _best(lists: SortedLists, rows: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _best(lists: SortedLists, able: np.ndarray, rows: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and exact scores of the k best vectors but the query's own row, ties to the smaller id."""
-    able = lists.candidates(query, k + 1)
     able = able[rows[able] != own]
     scores = lists.vectors[able] @ query
     first = np.lexsort((ids[able], -scores))[:k]
@@ -124,12 +137,15 @@ def top_inner_products(
             own, own_ids, asks = matrix(asked)
             at, ids, values = matrix(held)
             lists = SortedLists(values)
-            for row, query_id, query in zip(own, own_ids, asks):
-                best, scores = _best(lists, at, ids, query, row, k)
-                found["query_row"] += [row] * len(best)
-                found["query_id"] += [query_id] * len(best)
-                found["vec_id"] += ids[best].tolist()
-                found["score"] += scores.tolist()
+            for start in range(0, len(asks), TOGETHER):
+                group = slice(start, start + TOGETHER)
+                able = lists.candidates(asks[group], k + 1)
+                for row, query_id, query, near in zip(own[group], own_ids[group], asks[group], able):
+                    best, scores = _best(lists, near, at, ids, query, row, k)
+                    found["query_row"] += [row] * len(best)
+                    found["query_id"] += [query_id] * len(best)
+                    found["vec_id"] += ids[best].tolist()
+                    found["score"] += scores.tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
     best = queries.groupBy("size", "block", "turn").cogroup(offered.groupBy(*names[:3])).applyInArrow(search, "query_row long, query_id long, vec_id long, score long")

@@ -43,8 +43,9 @@ def test_reading_stops_early_and_loses_no_candidate():
     rng = np.random.default_rng(2)
     vectors = np.floor(rng.normal(0, 50, (4000, 6))).astype(np.int64)
     lists, left = SortedLists(vectors), []
-    for query in np.floor(rng.normal(0, 50, (30, 6))).astype(np.int64):
-        able, scores = lists.candidates(query, 5), vectors @ query
+    queries = np.floor(rng.normal(0, 50, (30, 6))).astype(np.int64)
+    for query, able in zip(queries, lists.candidates(queries, 5)):
+        scores = vectors @ query
         assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(able)
         left.append(len(able))
     assert np.mean(left) < 400
