@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import stage
+
 DAY_SECONDS = 86_400.0
 MEASURE_COLUMNS = ("temperature", "humidity", "co2", "battery")
 
@@ -53,9 +55,10 @@ def device_profile_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> Dat
     Returns one row per device: its cluster, its distance to the cluster centre in
     standard units, the cluster's size and the device's overall means.
     """
-    # One row per device, read by the scaler fit, the count, every k-means pass and the
-    # final assignment: kept in executor memory so Silver is computed once, not per pass.
-    profiles = device_hour_profiles(silver).persist()
+    spark = silver.sparkSession
+    # Read by the scaler fit, the count, every k-means pass and the final assignment, so
+    # the rows (one per device) are written once rather than built from Silver each time.
+    profiles = stage(spark, device_hour_profiles(silver), "device_profiles")
     features = [f"t{h:02d}" for h in range(24)] + [f"c{h:02d}" for h in range(24)]
     vec = VectorAssembler(inputCols=features, outputCol="_raw").transform(profiles)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
@@ -63,7 +66,6 @@ def device_profile_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> Dat
     clusters = max(1, min(k, n_devices))
     model = KMeans(k=clusters, seed=seed, featuresCol="_x", predictionCol="cluster", maxIter=50).fit(scaled)
     centres = model.clusterCenters()
-    spark = silver.sparkSession
     centre_df = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(centres)], "cluster INT, centre ARRAY<DOUBLE>",
     )
@@ -75,10 +77,10 @@ def device_profile_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> Dat
     dist = F.sqrt(F.aggregate(
         F.zip_with("_xa", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x,
     ))
-    sized = Window.partitionBy("cluster")
-    return with_centre.select(
-        "device_id", "cluster", dist.alias("distance"), "readings", "mean_temperature", "mean_co2",
-    ).withColumn("cluster_size", F.count(F.lit(1)).over(sized))
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))  # at most k rows
+    return with_centre.join(F.broadcast(sizes), "cluster").select(
+        "device_id", "cluster", dist.alias("distance"), "readings", "mean_temperature", "mean_co2", "cluster_size",
+    )
 
 
 # --- battery depletion ----------------------------------------------------------------------

@@ -73,9 +73,12 @@ def delivery_reconciliation(deliveries: DataFrame, lines: DataFrame) -> DataFram
     )
 
 
-def late_readings(silver_with_seq: DataFrame, feed_df: DataFrame) -> DataFrame:
-    """Silver readings that came in a later day's file than the day they were measured."""
-    deliveries = feed_df.select("arrival_seq", "batch_date", "landed_at")
+def late_readings(silver_with_seq: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Silver readings that came in a later day's file than the day they were measured.
+
+    ``delivered`` gives the ``batch_date`` and ``landed_at`` of every line by ``arrival_seq``.
+    """
+    deliveries = delivered.select("arrival_seq", "batch_date", "landed_at")
     joined = silver_with_seq.join(deliveries, "arrival_seq", "inner")
     event_date = F.to_date("timestamp")
     delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("timestamp")) / F.lit(1_000_000)).cast("bigint")

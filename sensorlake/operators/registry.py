@@ -97,9 +97,13 @@ def unregistered_devices(silver: DataFrame, devices: DataFrame) -> DataFrame:
     return per_device.join(registered, "device_id", "left_anti")
 
 
-def silent_devices(silver: DataFrame, current: DataFrame, latest_reading) -> DataFrame:
+def last_readings(silver: DataFrame) -> DataFrame:
+    """When each device was last heard: ``device_id, last_seen``."""
+    return silver.groupBy("device_id").agg(F.max("timestamp").alias("last_seen"))
+
+
+def silent_devices(last_seen: DataFrame, current: DataFrame, latest_reading) -> DataFrame:
     """Unretired registry devices with no reading within 24 hours of ``latest_reading`` (or none at all)."""
-    last_seen = silver.groupBy("device_id").agg(F.max("timestamp").alias("last_seen"))
     active = current.where(F.col("retired_at").isNull()).select("device_id", "room_code")
     joined = active.join(last_seen, "device_id", "left")
     h = F.lit(latest_reading).cast("timestamp")

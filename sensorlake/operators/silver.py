@@ -114,6 +114,17 @@ def read_silver_range(spark: SparkSession, path: str, first_day, last_day) -> Da
     return silver.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
 
 
+def event_days(df: DataFrame) -> list:
+    """The UTC days of the rows' timestamps; at most one value per calendar day reaches the caller."""
+    day = F.to_date("timestamp").alias("day")
+    return sorted(r.day for r in df.select(day).where(F.col("day").isNotNull()).distinct().collect())
+
+
+def on_days(silver: DataFrame, days: list) -> DataFrame:
+    """Silver rows of these days; reads only their partitions."""
+    return silver.where(F.make_date("year", "month", "day").isin(days) if days else F.lit(False))
+
+
 def audit(df: DataFrame, source: str) -> DataFrame:
     """The eleven-field audit report of a Silver-shaped table, in one aggregation pass.
 

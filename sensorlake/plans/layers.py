@@ -2,7 +2,8 @@
 
 ``Layers`` only builds DataFrame plans; nothing runs until a sink or the caller acts.
 Each property is built once per ``Layers`` object, so queries that share a layer also
-share its plan (and any checkpoint the caller takes of it).
+share its plan.  ``StagedLayers`` is for queries that need the decoded lines more than
+once: it parses the feed once, writes the fields and builds every layer on that table.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import gold, raw, registry, silver
-from sensorlake.session import pin_utc
+from sensorlake.session import pin_utc, stage
 from sensorlake.sources import landing, tables
 
 
@@ -79,12 +80,6 @@ class Layers:
     def gold(self) -> DataFrame:
         return gold.hourly_metrics(self.silver)
 
-    @cached_property
-    def classified_by_delivery(self) -> DataFrame:
-        """Classified lines carrying their delivery's batch date and source file."""
-        carry = ("batch_date", "source_file")
-        return raw.classify(raw.decode(raw.line_scan(self.feed, carry=carry), carry=carry))
-
     @cached_property
     def registry(self) -> DataFrame:
         """The current registry version of every device."""
@@ -96,3 +91,22 @@ class Layers:
         return registry.attribute_readings(
             self.silver, self.devices, self.rooms, keep=("temperature", "humidity", "co2", "battery"),
         )
+
+
+class StagedLayers(Layers):
+    """Layers over decoded lines that are written once, with their delivery's columns beside the fields."""
+
+    DELIVERY = ("batch_date", "source_file", "landed_at")
+
+    def __init__(self, spark: SparkSession, base: str, keep_text: bool = False):
+        super().__init__(spark, base)
+        self.keep_text = keep_text
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        lines = raw.line_scan(self.feed, carry=self.DELIVERY)
+        return stage(self.spark, raw.decode(lines, keep_text=self.keep_text, carry=self.DELIVERY), "decoded")
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        return raw.classify(self.decoded)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from sensorlake.operators import gold as gold_ops
 from sensorlake.operators import raw, silver
 from sensorlake.rules import GOLD_SCHEMA, REPORT_COLUMNS
-from sensorlake.session import pin_utc
+from sensorlake.session import pin_utc, stage
 from sensorlake.sources import landing, sinks, tables
 
 RAW_REPORT_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in REPORT_COLUMNS])
@@ -79,11 +79,11 @@ class Locations:
 def validate_raw(spark: SparkSession, feed_lines: DataFrame, loc: Locations) -> DataFrame:
     """Classify the feed, write the valid and quarantine JSON lines and the report.
 
-    The feed is decoded and classified once: the report counters are observed on the
-    same pass that writes both files (two outcome partitions of one write).  Malformed
-    lines are counted but written nowhere.
+    The feed is parsed once, into a table that the duplicate rule reads twice.  The report
+    counters are observed on the same pass that writes both files (two outcome partitions of
+    one write).  Malformed lines are counted but written nowhere.
     """
-    classified = raw.classify(raw.decode(raw.line_scan(feed_lines), keep_text=True))
+    classified = raw.classify(stage(spark, raw.decode(raw.line_scan(feed_lines), keep_text=True), "decoded"))
     obs = Observation("raw_quality")
     observed = classified.observe(
         obs,

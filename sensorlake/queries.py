@@ -8,6 +8,8 @@ table) write under a fresh folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from sensorlake.operators import devices as device_ops
 from sensorlake.operators import estimates, faults, models, quality, raw, registry, sequence, silver
 from sensorlake.operators import gold as gold_ops
 from sensorlake.plans import pipeline, refresh
-from sensorlake.plans.layers import Layers
-from sensorlake.session import run_dir
+from sensorlake.plans.layers import Layers, StagedLayers
+from sensorlake.session import run_dir, stage
 from sensorlake.sources import landing, sinks
 
 
@@ -34,7 +36,7 @@ def raw_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_classified(spark: SparkSession, base: str) -> DataFrame:
     """Each non-blank line with the first raw rule it fails (null when valid)."""
-    return raw.classified_view(Layers(spark, base).classified)
+    return raw.classified_view(StagedLayers(spark, base).classified)
 
 
 def raw_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -45,13 +47,17 @@ def raw_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_valid_records(spark: SparkSession, base: str) -> DataFrame:
-    """Lines passing all raw rules, with their trimmed text."""
-    return raw.valid_records(Layers(spark, base).classified)
+    """Lines passing all raw rules, with their trimmed text; also written as a JSON lines file."""
+    records = stage(spark, raw.valid_records(StagedLayers(spark, base, keep_text=True).classified), "valid")
+    sinks.write_text_lines(records, "text", pipeline.Locations(run_dir(spark, "raw_valid")).raw_valid)
+    return records
 
 
 def raw_quarantine_records(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed records failing a raw rule (malformed lines excluded)."""
-    return raw.quarantine_records(Layers(spark, base).classified)
+    """Parsed records failing a raw rule (malformed lines excluded); also written as a JSON lines file."""
+    records = stage(spark, raw.quarantine_records(StagedLayers(spark, base, keep_text=True).classified), "quarantine")
+    sinks.write_text_lines(records, "text", pipeline.Locations(run_dir(spark, "raw_quarantine")).raw_quarantine)
+    return records
 
 
 def raw_field_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -97,8 +103,10 @@ def anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gold_hourly_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly Gold over all devices."""
-    return Layers(spark, base).gold
+    """Write hourly Gold over all devices and read it back."""
+    loc = pipeline.Locations(run_dir(spark, "gold"))
+    gold_ops.write_gold(Layers(spark, base).gold, loc.gold)
+    return pipeline.read_gold(spark, loc.gold)
 
 
 def gold_preview(spark: SparkSession, base: str) -> DataFrame:
@@ -123,24 +131,17 @@ def hourly_deltas(spark: SparkSession, base: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row count of every layer of one run, one row per layer."""
-    layers = Layers(spark, base)
-    classified = layers.classified
-    counted = [
-        ("feed_lines", layers.feed_lines, None),
-        ("raw_records", classified, None),
-        ("raw_valid", classified, F.col("reason").isNull()),
-        ("raw_quarantine", classified, F.col("reason").isNotNull() & (F.col("reason") != "json_errors")),
-        ("silver", layers.silver, None),
-        ("gold", layers.gold, None),
-    ]
-    parts = [
-        df.agg((F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias("rows"))
-        .select(F.lit(name).alias("layer"), "rows")
-        for name, df, cond in counted
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    layers = StagedLayers(spark, base)
+    raw_counts = layers.classified.agg(
+        F.count(F.lit(1)).alias("raw_records"),
+        F.count_if(F.col("reason").isNull()).alias("raw_valid"),
+        F.count_if(F.col("reason") != "json_errors").alias("raw_quarantine"),
+    )
+    layer_of_count = F.explode(F.create_map(*[x for c in raw_counts.columns for x in (F.lit(c), F.col(c))]))
+    out = raw_counts.select(layer_of_count.alias("layer", "rows"))
+    readings = stage(spark, layers.silver, "silver")
+    for name, layer in (("feed_lines", layers.feed_lines), ("silver", readings), ("gold", gold_ops.hourly_metrics(readings))):
+        out = out.unionByName(layer.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layer"), "rows"))
     return out
 
 
@@ -153,13 +154,13 @@ def device_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def device_health_summary(spark: SparkSession, base: str) -> DataFrame:
     """Activity span, last battery and raw reject rate per Silver device."""
-    layers = Layers(spark, base)
+    layers = StagedLayers(spark, base)
     return device_ops.device_health_summary(layers.silver, layers.classified)
 
 
 def low_battery_devices(spark: SparkSession, base: str) -> DataFrame:
     """Devices whose latest reading shows a battery below 20."""
-    layers = Layers(spark, base)
+    layers = StagedLayers(spark, base)
     return device_ops.low_battery_devices(device_ops.device_health_summary(layers.silver, layers.classified))
 
 
@@ -187,12 +188,12 @@ def device_outliers_zscore(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_by_device(spark: SparkSession, base: str) -> DataFrame:
     """The raw quality report broken down by decoded device id."""
-    return quality.quality_by_device(Layers(spark, base).classified)
+    return quality.quality_by_device(StagedLayers(spark, base).classified)
 
 
 def quality_by_delivery_day(spark: SparkSession, base: str) -> DataFrame:
     """Raw quality per delivery batch day."""
-    return quality.quality_by_delivery_day(Layers(spark, base).classified_by_delivery)
+    return quality.quality_by_delivery_day(StagedLayers(spark, base).classified)
 
 
 def delivery_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -203,13 +204,13 @@ def delivery_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, base: str) -> DataFrame:
     """Silver readings that arrived in a later day's file than their event day."""
-    layers = Layers(spark, base)
-    return quality.late_readings(layers.silver_with_seq, layers.feed)
+    layers = StagedLayers(spark, base)
+    return quality.late_readings(layers.silver_with_seq, layers.decoded)
 
 
 def validator_disagreements(spark: SparkSession, base: str) -> DataFrame:
     """Feed lines the raw validator and the Silver build judge differently."""
-    layers = Layers(spark, base)
+    layers = StagedLayers(spark, base)
     return quality.validator_disagreements(layers.classified, layers.silver_with_seq)
 
 
@@ -220,7 +221,7 @@ def duplicate_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def repaired_resends(spark: SparkSession, base: str) -> DataFrame:
     """Readings rejected on first delivery whose later resend made it into Silver."""
-    layers = Layers(spark, base)
+    layers = StagedLayers(spark, base)
     return quality.repaired_resends(layers.classified, layers.silver_with_seq)
 
 
@@ -246,8 +247,9 @@ def unregistered_devices(spark: SparkSession, base: str) -> DataFrame:
 def silent_devices(spark: SparkSession, base: str) -> DataFrame:
     """Unretired registered devices silent for over a day before the latest reading, or never heard."""
     layers = Layers(spark, base)
-    latest = layers.silver.agg(F.max("timestamp")).first()[0]
-    return registry.silent_devices(layers.silver, layers.registry, latest)
+    last_seen = stage(spark, registry.last_readings(layers.silver), "last_readings")
+    latest = last_seen.agg(F.max("last_seen")).first()[0]
+    return registry.silent_devices(last_seen, layers.registry, latest)
 
 
 def hourly_completeness(spark: SparkSession, base: str) -> DataFrame:
@@ -363,7 +365,7 @@ def co2_next_hour_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def reading_anomaly_score(spark: SparkSession, base: str) -> DataFrame:
     """Each Silver reading scored by its distance from the joint distribution of all readings."""
-    return models.reading_anomaly_score(Layers(spark, base).silver)
+    return models.reading_anomaly_score(stage(spark, Layers(spark, base).silver, "silver"))
 
 
 def device_robust_baseline(spark: SparkSession, base: str) -> DataFrame:
@@ -395,8 +397,8 @@ SERVING_TABLE = "serving.iot_hourly_metrics"
 
 
 def _midpoint_seq(feed_df: DataFrame) -> int:
-    """An arrival_seq near the middle of the feed, used as the cutoff between two batches."""
-    return int(feed_df.approxQuantile("arrival_seq", [0.5], 0.001)[0])
+    """An arrival_seq near the middle of the feed (0 if empty), used as the cutoff between two batches."""
+    return int((feed_df.approxQuantile("arrival_seq", [0.5], 0.001) or [0])[0])
 
 
 def bronze_landing(spark: SparkSession, base: str) -> DataFrame:
@@ -413,7 +415,9 @@ def bronze_rerun_idempotent(spark: SparkSession, base: str) -> DataFrame:
     loc = pipeline.Locations(run_dir(spark, "bronze_rerun"))
     cutoff = _midpoint_seq(layers.feed)
     pipeline.land(layers.feed.where(F.col("arrival_seq") <= cutoff), loc)
-    refresh.land_stopping_at(layers.feed, loc.bronze, stop_after_seq=cutoff + 1)
+    last = layers.feed.agg(F.max("arrival_seq")).first()[0]
+    if last is not None:
+        refresh.land_stopping_at(layers.feed, loc.bronze, stop_after_seq=last)
     pipeline.land(layers.feed, loc)
     return landing.bronze_partition_summary(landing.read_bronze(spark, loc.bronze))
 
@@ -432,9 +436,9 @@ def silver_day_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _silver_before_cutoff(spark: SparkSession, base: str, name: str):
-    layers = Layers(spark, base)
+    layers = StagedLayers(spark, base)
     loc = pipeline.Locations(run_dir(spark, name))
-    cutoff = _midpoint_seq(layers.feed_lines)
+    cutoff = _midpoint_seq(layers.decoded)
     before = layers.filtered.where(F.col("arrival_seq") <= cutoff)
     silver.write_silver(silver.readings(before), loc.silver)
     batch = layers.filtered.where(F.col("arrival_seq") > cutoff)
@@ -452,13 +456,8 @@ def gold_hour_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh Gold for just the hours that gained Silver rows from a new batch."""
     loc, batch = _silver_before_cutoff(spark, base, "gold_refresh")
     gold_ops.write_gold(gold_ops.hourly_metrics(silver.read_silver(spark, loc.silver)), loc.gold)
-    inserts = refresh.upsert_batch(spark, loc.silver, batch, f"{loc.root}/staging/upsert")
-    refreshed = refresh.refresh_gold(
-        pipeline.read_gold(spark, loc.gold), silver.read_silver(spark, loc.silver), inserts,
-    )
-    out = f"{loc.root}/gold_refreshed"
-    gold_ops.write_gold(refreshed, out)
-    return pipeline.read_gold(spark, out)
+    refresh.upsert_batch(spark, loc.silver, batch, f"{loc.root}/staging/upsert")
+    return refresh.refresh_gold(spark, loc.gold, loc.silver, batch, f"{loc.root}/staging/gold")
 
 
 def gold_publish(spark: SparkSession, base: str) -> DataFrame:
@@ -486,7 +485,8 @@ def silver_date_range(spark: SparkSession, base: str, first_day: str | None = No
                       last_day: str | None = None) -> DataFrame:
     """Write Silver, then read back only the partitions of an event-date range.
 
-    Without explicit dates the range is the middle third of the days Silver covers.
+    Without dates the range is the middle third of the days Silver covers; with one of them it
+    is open on the other side.
     """
     layers = Layers(spark, base)
     loc = pipeline.Locations(run_dir(spark, "silver_range"))
@@ -498,6 +498,6 @@ def silver_date_range(spark: SparkSession, base: str, first_day: str | None = No
         ).first()
         if span.lo is None:
             return silver.read_silver(spark, loc.silver)
-        third = (span.hi - span.lo) / 3
-        first_day, last_day = str(span.lo + third), str(span.hi - third)
+        third = (span.hi - span.lo) / 3 if first_day is None and last_day is None else timedelta(0)
+        first_day, last_day = first_day or str(span.lo + third), last_day or str(span.hi - third)
     return silver.read_silver_range(spark, loc.silver, first_day, last_day)

@@ -92,9 +92,17 @@ def land_bronze(feed_df: DataFrame, path: str) -> None:
     )
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Read Bronze back with an explicit schema; lines keep trailing carriage returns."""
+def read_bronze(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Read Bronze back with an explicit schema; lines keep trailing carriage returns.
+
+    With ``first_day`` or ``last_day``, only the partitions of batch dates in that range are read.
+    """
     raw = spark.read.schema(BRONZE_READ_SCHEMA).option("lineSep", "\n").text(path)
+    batch_date = F.make_date("year", "month", "day")
+    if first_day is not None:
+        raw = raw.where(batch_date >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        raw = raw.where(batch_date <= F.lit(last_day).cast("date"))
     parts = F.split(F.col("value"), "\t", 4)
     return raw.select(
         parts.getItem(0).cast("bigint").alias("arrival_seq"),

@@ -32,11 +32,10 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def write_csv_with_header(df: DataFrame, path: str, order_by: str) -> None:
     """Write one CSV file with one header line, rows in ``order_by`` order.
 
-    The rows are first range-sorted in parallel; the single output file is then written
-    by one task, which is bounded by the size of the export (Gold has one row per hour).
+    One task sorts and writes the file, so the export must be small: Gold has one row per hour.
     """
     (
-        df.orderBy(order_by).coalesce(1)
+        df.repartition(1).sortWithinPartitions(order_by)
         .write.mode("overwrite").option("header", True).option("lineSep", "\n")
         .csv(path)
     )
