@@ -126,6 +126,37 @@ def hourly_completeness(silver: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def device_uptime_daily(readings: DataFrame, current: DataFrame, days: list) -> DataFrame:
+    """Per device in service and day: the share of its expected reading slots that hold a reading.
+
+    ``days`` are the calendar days to report.  A day's slots follow the device's own interval from
+    its first reading of the day, so small jitter costs nothing and readings in one slot count once.
+    """
+    day_start = F.unix_micros(F.col("event_date").cast("timestamp")) / 1e6
+    day_end = F.unix_micros(F.date_add("event_date", 1).cast("timestamp")) / 1e6
+    installed, retired = F.unix_micros("installed_at") / 1e6, F.unix_micros("retired_at") / 1e6
+    in_service = F.least(day_end, retired) - F.greatest(day_start, installed)
+    expected = (
+        current.where(F.col("sample_seconds") > 0)
+        .withColumn("event_date", F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")))
+        .where(in_service > 0)
+        .select("device_id", "event_date", F.ceil(in_service / F.col("sample_seconds")).alias("expected_slots"))
+    )
+    dated = readings.select("device_id", "timestamp", F.to_date("timestamp").alias("event_date"))
+    first = F.min("timestamp").over(Window.partitionBy("device_id", "event_date"))
+    since = (F.unix_micros("timestamp") - F.unix_micros("_first")) / 1e6
+    slots = (
+        dated.withColumn("_first", first).join(current.select("device_id", "sample_seconds"), "device_id")
+        .where(F.col("sample_seconds") > 0)
+        .groupBy("device_id", "event_date")
+        .agg(F.count_distinct(F.floor(since / F.col("sample_seconds") + 0.5)).alias("_slots"))
+    )
+    held = F.least(F.coalesce("_slots", F.lit(0)), F.col("expected_slots")).cast("bigint")
+    return expected.join(slots, ["device_id", "event_date"], "left").select(
+        "device_id", "event_date", "expected_slots", held.alias("held_slots"), (held / F.col("expected_slots")).alias("uptime"),
+    )
+
+
 def room_hourly_metrics(attributed: DataFrame) -> DataFrame:
     """Hourly statistics per attributed room (null room for unattributed readings).
 

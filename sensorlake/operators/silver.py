@@ -26,7 +26,7 @@ TYPED_COLUMNS = (
 )
 
 
-def typed(decoded: DataFrame) -> DataFrame:
+def typed(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type every decoded record; failed conversions become null and never fail the job."""
     values = F.struct(
         "arrival_seq", "event_id", "device_id",
@@ -35,7 +35,7 @@ def typed(decoded: DataFrame) -> DataFrame:
         numeric_value(F.col("humidity")).alias("humidity"),
         truncated_int(F.col("co2")).alias("co2"),
         truncated_int(F.col("battery")).alias("battery"),
-        "status",
+        "status", *carry,
     )
     # As in decode, the generator keeps later filters from repeating the typing.
     return decoded.where(~F.col("json_error")).select(F.inline(F.array(values)))

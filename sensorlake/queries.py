@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import devices as device_ops
-from sensorlake.operators import estimates, faults, models, quality, raw, registry, sequence, silver
+from sensorlake.operators import estimates, faults, models, quality, raw, recovery, registry, rooms, sequence, silver
 from sensorlake.operators import gold as gold_ops
 from sensorlake.plans import pipeline, refresh
 from sensorlake.plans.layers import Layers, StagedLayers
@@ -273,6 +273,24 @@ def anomaly_rollup_cube(spark: SparkSession, base: str) -> DataFrame:
     return registry.anomaly_rollup_cube(Layers(spark, base).attributed)
 
 
+def device_uptime_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per device in service and day: the share of its expected reading slots that Silver holds."""
+    layers = Layers(spark, base)
+    readings = stage(spark, layers.silver.select("device_id", "timestamp"), "readings")
+    return registry.device_uptime_daily(readings, layers.registry, silver.event_days(readings))
+
+
+def sensor_bias_by_room(spark: SparkSession, base: str) -> DataFrame:
+    """How far each device reads above or below its room's other devices in the same hours."""
+    return rooms.sensor_bias(Layers(spark, base).attributed)
+
+
+def room_occupancy_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Which hours each room was in use, estimated from CO2 and temperature."""
+    layers = Layers(spark, base)
+    return rooms.occupancy_hours(layers.attributed, layers.rooms)
+
+
 # --- sequences per device -----------------------------------------------------------------
 
 def reading_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -452,6 +470,16 @@ def silver_upsert_batch(spark: SparkSession, base: str) -> DataFrame:
     return silver.read_silver(spark, loc.silver)
 
 
+def recover_drifted_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Repair records that Silver rejected for format drift, merge them into Silver and return them."""
+    layers = StagedLayers(spark, base, keep_text=True)
+    loc = pipeline.Locations(run_dir(spark, "recovery"))
+    silver.write_silver(layers.silver, loc.silver)
+    recovered = stage(spark, recovery.recover_drifted(layers.decoded, silver.read_silver(spark, loc.silver)), "recovered")
+    refresh.upsert_batch(spark, loc.silver, recovered, f"{loc.root}/staging/upsert")
+    return recovered
+
+
 def gold_hour_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh Gold for just the hours that gained Silver rows from a new batch."""
     loc, batch = _silver_before_cutoff(spark, base, "gold_refresh")
