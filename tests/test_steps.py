@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import queries as q
-from sensorlake.plans import pipeline
-from sensorlake.plans.layers import Layers
+from sensorlake.operators import gold, silver
+from sensorlake.plans import pipeline, refresh
+from sensorlake.plans.layers import Layers, StagedLayers
 from sensorlake.session import run_dir
 from sensorlake.sources import landing, sinks
+from tests import brute
+from tests.test_layers import load
 
 
 def rows_of(df, key):
@@ -68,9 +71,6 @@ def test_silver_day_refresh_equals_full_build(spark, small_dir, full_silver):
 
 
 def test_silver_upsert_equals_full_build_and_replays(spark, small_dir, full_silver):
-    from sensorlake.plans import refresh
-    from sensorlake.operators import silver
-
     assert rows_of(q.silver_upsert_batch(spark, small_dir), 1) == full_silver
     layers = Layers(spark, small_dir)
     root = run_dir(spark, "replay")
@@ -84,6 +84,47 @@ def test_gold_hour_refresh_equals_full_gold(spark, small_dir, full_gold):
     assert same_rows(rows_of(q.gold_hour_refresh(spark, small_dir), 1), full_gold)
 
 
+def test_gold_refresh_makes_good_a_run_that_stopped_after_silver(spark, small_dir, full_gold):
+    layers, root = Layers(spark, small_dir), run_dir(spark, "stopped")
+    early = layers.filtered.where(F.col("arrival_seq") <= 800)
+    silver.write_silver(silver.readings(early), f"{root}/silver")
+    gold.write_gold(gold.hourly_metrics(silver.readings(early)), f"{root}/gold")
+    batch = layers.filtered.where(F.col("arrival_seq") > 800)
+    for _ in range(2):  # the first run stopped here, so the second finds nothing to insert
+        refresh.upsert_batch(spark, f"{root}/silver", batch, f"{root}/staging")
+    for _ in range(2):
+        refreshed = refresh.refresh_gold(spark, f"{root}/gold", f"{root}/silver", batch, f"{root}/staging_gold")
+        assert same_rows(rows_of(refreshed, 1), full_gold)
+
+
+def test_written_valid_and_quarantine_lines(spark, small_dir):
+    classified = brute.classify(load(small_dir))
+    loc = pipeline.Locations(run_dir(spark, "written"))
+    pipeline.validate_raw(spark, Layers(spark, small_dir).feed_lines, loc)
+    for path, wanted in ((loc.raw_valid, [r[1] for r in classified if r[3] is None]),
+                         (loc.raw_quarantine, [r[1] for r in classified if r[3] not in (None, "json_errors")])):
+        lines = [line for name in glob.glob(f"{path.removeprefix('file:')}/part-*") for line in open(name, newline="\n").read().split("\n")[:-1]]
+        assert sorted(lines) == sorted(wanted)
+
+
+def test_each_line_is_parsed_once(spark, small_dir):
+    plan = Layers(spark, small_dir).filtered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    staged = StagedLayers(spark, small_dir)
+    for layer in (staged.classified, staged.silver, staged.gold):
+        plan = layer._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" not in plan
+
+
+def test_bronze_reads_only_the_days_asked_for(spark, small_dir):
+    loc = pipeline.Locations(run_dir(spark, "bronze_days"))
+    pipeline.land(Layers(spark, small_dir).feed, loc)
+    some = landing.read_bronze(spark, loc.bronze, "2026-03-10", "2026-03-12")
+    days = {str(r.d) for r in some.select(F.make_date("year", "month", "day").alias("d")).distinct().collect()}
+    assert days and all("2026-03-10" <= d <= "2026-03-12" for d in days)
+    assert "PartitionFilters: [isnotnull" in some._jdf.queryExecution().executedPlan().toString()
+
+
 def test_publish_replaces_table_and_refuses_empty_gold(spark, small_dir, full_gold):
     assert same_rows(rows_of(q.gold_publish(spark, small_dir), 1), full_gold)
     assert same_rows(rows_of(q.gold_publish(spark, small_dir), 1), full_gold)
