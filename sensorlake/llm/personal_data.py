@@ -1,12 +1,12 @@
 """Find personal data in texts, and terms that give it away without naming it.
 
-E-mail addresses, IP addresses, card numbers and phone numbers follow patterns.  A term beside
-one of them can reveal it as well: if nearly every passage with the term also holds the address,
-the term names its owner.  How much a term reveals of an entity is their pointwise mutual
-information over the corpus, as a share of all the information the entity carries.  Terms above
-one limit are replaced by a general label, terms above a higher one are removed.
+E-mail addresses, IP addresses, card numbers and phone numbers follow patterns.  A term can reveal
+one of them as well: if nearly every text with the term also holds the address, the term names its
+owner.  How much a term reveals of an entity is their pointwise mutual information over the corpus,
+as a share of all the information the entity carries.  Terms above one limit are replaced by a
+general label, terms above a higher one are removed, in every text that holds them.
 
-Only texts that hold personal data are ever shuffled.
+Only texts that hold personal data or may hold a revealing term are ever shuffled.
 """
 
 from __future__ import annotations
@@ -18,16 +18,15 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.session import stage
 
 KINDS = ("email", "ip", "card", "phone")
-#: Code points on either side of an entity in which terms are taken to belong to it.
+#: Code points on either side of an entity that tell copies of a text from different texts.
 CONTEXT = 100
-#: Different passages that must show a term beside an entity before it counts as evidence.
-LEAST_PASSAGES = 3
 GENERALISE, REMOVE = 0.7, 0.9
 FILTER_SLOTS = 2**22
 MOST_HELD = 500_000
@@ -88,23 +87,27 @@ def spelled(spans: list[Span]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
 
 
+def terms_in(text: str) -> set[str]:
+    return {w.lower() for w in set(TERM.findall(text))}
+
+
 def passages(text: str, spans: list[Span]) -> list[dict]:
-    """For each entity, its value, the terms around it and a number for the passage they stand in."""
+    """For each entity, its value and a number for the passage it stands in."""
     found = []
     for kind, start, end in spans:
         low, high = max(0, start - CONTEXT), end + CONTEXT
         around = [m for m in TERM.finditer(text, low, min(high, len(text))) if not any(a < m.end() and m.start() < b for _, a, b in spans)]
         inside = [m[0].lower() for m in around if (m.start() > low or low == 0) and (m.end() < high or high >= len(text))]
         value = text[start:end].lower() if kind == "email" else _digits(text[start:end]) if kind != "ip" else text[start:end]
-        found.append({"entity": f"{kind}:{value}", "passage": crc32(" ".join(inside).encode()), "terms": sorted(set(inside))})
+        found.append({"entity": f"{kind}:{value}", "passage": crc32(" ".join(inside).encode())})
     return found
 
 
-FOUND = "struct<spans:string,n_email:long,n_ip:long,n_card:long,n_phone:long,near:array<struct<entity:string,passage:long,terms:array<string>>>>"
+FOUND = "struct<spans:string,n_email:long,n_ip:long,n_card:long,n_phone:long,near:array<struct<entity:string,passage:long>>>"
 _ARROW = pa.struct([
     ("spans", pa.string()),
     *[(f"n_{k}", pa.int64()) for k in KINDS],
-    ("near", pa.list_(pa.struct([("entity", pa.string()), ("passage", pa.int64()), ("terms", pa.list_(pa.string()))]))),
+    ("near", pa.list_(pa.struct([("entity", pa.string()), ("passage", pa.int64())]))),
 ])
 
 
@@ -118,14 +121,28 @@ def _detect(texts: pa.Array) -> pa.Array:
     return pa.array(rows, _ARROW)
 
 
-def _document_counts(spark: SparkSession, docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many of the texts each of ``terms`` occurs.
+def _terms_beside(texts: pa.Array) -> pa.Array:
+    """The different terms of each text that stand outside its entities."""
+    rows = []
+    for text in texts.to_pylist():
+        parts, at = [], 0
+        for _, start, end in sorted(patterned(text), key=lambda s: s[1]):
+            parts.append(text[at:start] if start > at else "")
+            at = max(at, end)
+        rows.append(sorted(terms_in("0".join([*parts, text[at:]]))))
+    return pa.array(rows, pa.list_(pa.string()))
 
-    A filter of fixed size, shared with all tasks, lets through the terms asked for and few others.
-    """
+
+def _term_filter(spark: SparkSession, terms: DataFrame) -> Broadcast:
+    """A filter of fixed size, shared with all tasks, that lets through ``terms`` and few others."""
     slots = np.zeros(FILTER_SLOTS, dtype=np.uint8)
     slots[terms.select((F.crc32("term") % FILTER_SLOTS).alias("slot")).distinct().toPandas()["slot"]] = 1
-    shared = spark.sparkContext.broadcast(slots.tobytes())
+    return spark.sparkContext.broadcast(slots.tobytes())
+
+
+def _document_counts(spark: SparkSession, texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many of the texts each of ``terms`` occurs."""
+    shared = _term_filter(spark, terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, held = shared.value, Counter()
@@ -135,38 +152,44 @@ def _document_counts(spark: SparkSession, docs: DataFrame, terms: DataFrame) ->
 
         for batch in batches:
             for text in batch.column(0):
-                words = set(TERM.findall((text.as_py() or "").lower()))
-                held.update(w for w in words if wanted[crc32(w.encode()) % FILTER_SLOTS])
+                held.update(w for w in terms_in(text.as_py() or "") if wanted[crc32(w.encode()) % FILTER_SLOTS])
             if len(held) > MOST_HELD:
                 yield out()
                 held.clear()
         yield out()
 
-    counted = docs.select("text").mapInArrow(count, "term string, documents long")
+    counted = texts.mapInArrow(count, "term string, documents long")
     return counted.groupBy("term").agg(F.sum("documents").alias("documents")).join(terms, "term")
 
 
-def revealing_terms(spark: SparkSession, found: DataFrame, docs: DataFrame, documents: int) -> DataFrame:
-    """``entity``, ``term`` and ``share``: how much of an entity's information its neighbour terms reveal.
+def revealing_terms(spark: SparkSession, rows: DataFrame, text: str) -> DataFrame:
+    """``term`` and ``share``: the most that a term reveals of any entity's information.
 
     An entity e that occurs in a share p(e) of the texts carries -log p(e).  A term t reveals
-    log p(e, t) / (p(e) p(t)) of it.  Passages that repeat word for word count once, so copies of
-    a text are no evidence.
+    log p(e | t) / p(e) of it.  p(e | t) is what the other texts with t let one expect of a text:
+    of k different texts with both, k - 1 speak for it, and p(e) counts as one more text.  So a
+    text's own rare words are no evidence of what it holds, and two texts already are.  Texts
+    that repeat the passage around e word for word count once, so copies are no evidence either.
     """
-    near = found.where(F.size("found.near") > 0).select("row", F.explode("found.near").alias("x")).select("row", "x.*")
-    pairs = near.select("entity", "passage", "row", F.explode("terms").alias("term"))
-    together = pairs.groupBy("entity", "term", "passage").agg(F.min("row").alias("row")).groupBy("entity", "term")
-    together = together.agg(F.count("*").alias("passages")).where(F.col("passages") >= LEAST_PASSAGES)
-    together = stage(spark, together, "terms-near-entities")
-    if together.isEmpty():
-        return together.select("entity", "term", F.lit(0.0).alias("share"))
-    both = pairs.join(together.select("entity", "term"), ["entity", "term"]).groupBy("entity", "term").agg(F.count_distinct("row").alias("both"))
-    alone = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    counted = both.join(alone, "entity").join(_document_counts(spark, docs, together.select("term").distinct()), "term")
-    total = F.lit(float(max(documents, 2)))
-    mutual = F.log2(F.col("both") * total / (F.col("with_entity") * F.greatest("documents", "both")))
-    carried = F.log2(total / F.col("with_entity"))
-    return counted.select("entity", "term", F.when(carried > 0, mutual / carried).otherwise(0.0).alias("share"))
+    near = rows.where(F.size("_found.near") > 0).select("_row", F.explode("_found.near").alias("x")).select("_row", "x.*")
+    near = stage(spark, near, "entities")
+    first = near.groupBy("entity", "passage").agg(F.min("_row").alias("_row")).select("entity", "_row").distinct().withColumn("first", F.lit(1))
+    holders = near.select("entity", "_row").distinct().join(first, ["entity", "_row"], "left")
+    several = holders.groupBy("entity").agg(F.count("*").alias("with_entity"), F.count("first").alias("texts")).where("texts > 1")
+    several = stage(spark, several.drop("texts"), "repeated-entities")
+    if several.isEmpty():
+        return several.select(F.col("entity").alias("term"), F.lit(0.0).alias("share"))
+    holders = holders.join(several.select("entity"), "entity")
+    beside = F.arrow_udf(_terms_beside, "array<string>")
+    said = rows.where(F.size("_found.near") > 0).select("_row", beside(F.col(text)).alias("terms"))
+    pairs = holders.join(said, "_row").select("entity", "first", F.explode("terms").alias("term"))
+    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count("first").alias("texts")).where("texts > 1")
+    together = stage(spark, together, "terms-with-entities")
+    counted = together.join(several, "entity").join(_document_counts(spark, rows.select(text), together.select("term").distinct()), "term")
+    entity = F.col("with_entity") / F.lit(float(max(rows.count(), 2)))
+    expected = (F.col("texts") - 1 + entity) / F.col("texts") * F.col("both") / F.greatest("documents", "both")
+    share = F.when(entity < 1, 1 - F.log2(expected) / F.log2(entity)).otherwise(0.0)
+    return counted.select("term", share.alias("share")).groupBy("term").agg(F.max("share").alias("share"))
 
 
 def _term_spans(text: str, terms: dict[str, float]) -> list[tuple[str, int, int]]:
@@ -199,28 +222,29 @@ def sanitise(spark: SparkSession, docs: DataFrame, text: str = "text", keep_text
     ``_found`` holds ``spans`` (``kind:start:end`` in code points, comma-joined, by kind in the
     order email, ip, card, phone and then position), the four counts and ``more``, the spans of
     terms that are ``general`` or ``removed``.  With ``keep_text`` the text column holds the
-    sanitised text; else it is null, and texts without personal data are not written at all.
+    sanitised text; else it is null.
     Null and empty texts have no spans and stay as they are.  Other columns and repeated rows
     pass through; no rows give no rows.
     """
     detect, clean_terms = F.arrow_udf(_detect, FOUND), F.arrow_udf(_sanitise, "struct<more:string,clean:string>")
-    rows = docs.withColumns({"_row": F.monotonically_increasing_id(), "_found": detect(F.col(text))})
-    holds = F.length("_found.spans") > 0
-    if not keep_text:
-        rows = rows.withColumn(text, F.when(holds, F.col(text)))
-    rows = stage(spark, rows, "personal-data")
-    found = rows.select(F.col("_row").alias("row"), F.col("_found").alias("found"))
-    shares = revealing_terms(spark, found, docs.select(F.col(text).alias("text")), rows.count())
-    telling = shares.where(F.col("share") >= GENERALISE)
-    near = found.where(F.size("found.near") > 0).select("row", F.explode("found.near").alias("x")).select("row", "x.entity", F.explode("x.terms").alias("term"))
-    told = near.join(telling, ["entity", "term"]).groupBy("row", "term").agg(F.max("share").alias("share"))
-    told = told.groupBy(F.col("row").alias("_told_row")).agg(F.collect_list(F.struct("term", "share")).alias("_told"))
+    rows = stage(spark, docs.withColumns({"_row": F.monotonically_increasing_id(), "_found": detect(F.col(text))}), "personal-data")
+    telling = stage(spark, revealing_terms(spark, rows, text).where(F.col("share") >= GENERALISE), "revealing-terms")
+    shared = None if telling.isEmpty() else _term_filter(spark, telling)
+
+    @F.arrow_udf("array<string>")
+    def may_tell(texts: pa.Array) -> pa.Array:
+        wanted = shared.value
+        return pa.array([[w for w in terms_in(t or "") if wanted[crc32(w.encode()) % FILTER_SLOTS]] for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    rows = rows.withColumn("_may", F.when(F.length("_found.spans") > 0, may_tell(F.col(text))) if shared else F.array().cast("array<string>"))
+    told = rows.select(F.col("_row").alias("_told_row"), F.explode("_may").alias("term")).join(telling, "term")
+    told = told.groupBy("_told_row").agg(F.collect_list(F.struct("term", "share")).alias("_told"))
 
     def out(frame: DataFrame, more, clean) -> DataFrame:
         kept = {"spans": F.col("_found.spans"), **{f"n_{k}": F.col(f"_found.n_{k}") for k in KINDS}, "more": more}
-        frame = frame.withColumns({"_out": F.struct(*[v.alias(k) for k, v in kept.items()]), text: clean})
+        frame = frame.withColumns({"_out": F.struct(*[v.alias(k) for k, v in kept.items()]), text: clean if keep_text else F.lit(None).cast("string")})
         return frame.select(*docs.columns, F.col("_out").alias("_found"))
 
-    plain = out(rows.where(~holds), F.lit(""), F.col(text))
-    hit = rows.where(holds).join(told, F.col("_row") == F.col("_told_row"), "left").withColumn("_clean", clean_terms(F.col(text), F.col("_told")))
-    return plain.unionByName(out(hit, F.col("_clean.more"), F.col("_clean.clean") if keep_text else F.lit(None).cast("string")))
+    touched = (F.length("_found.spans") > 0) | (F.size("_may") > 0)
+    hit = rows.where(touched).join(told, F.col("_row") == F.col("_told_row"), "left").withColumn("_clean", clean_terms(F.col(text), F.col("_told")))
+    return out(rows.where(~touched), F.lit(""), F.col(text)).unionByName(out(hit, F.col("_clean.more"), F.col("_clean.clean")))
