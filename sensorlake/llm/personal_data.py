@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -22,11 +23,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.components import smallest_reachable
 from sensorlake.session import stage
 
 KINDS = ("email", "ip", "card", "phone")
-#: Code points on either side of an entity that tell copies of a text from different texts.
-CONTEXT = 100
+#: Texts are copies if one of so many bands of so many lowest term hashes agrees, as it does at 80 % common terms.
+BANDS, BAND_HASHES = 20, 5
+_random = np.random.default_rng(3)
+FACTORS = _random.integers(0, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 GENERALISE, REMOVE = 0.7, 0.9
 FILTER_SLOTS = 2**22
 MOST_HELD = 500_000
@@ -91,23 +95,17 @@ def terms_in(text: str) -> set[str]:
     return {w.lower() for w in set(TERM.findall(text))}
 
 
-def passages(text: str, spans: list[Span]) -> list[dict]:
-    """For each entity, its value and a number for the passage it stands in."""
-    found = []
-    for kind, start, end in spans:
-        low, high = max(0, start - CONTEXT), end + CONTEXT
-        around = [m for m in TERM.finditer(text, low, min(high, len(text))) if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-        inside = [m[0].lower() for m in around if (m.start() > low or low == 0) and (m.end() < high or high >= len(text))]
-        value = text[start:end].lower() if kind == "email" else _digits(text[start:end]) if kind != "ip" else text[start:end]
-        found.append({"entity": f"{kind}:{value}", "passage": crc32(" ".join(inside).encode())})
-    return found
+def entities(text: str, spans: list[Span]) -> list[str]:
+    """The different entities of a text, spelled alike wherever they occur."""
+    plain = {"email": str.lower, "ip": str}
+    return sorted({f"{kind}:{plain.get(kind, _digits)(text[a:b])}" for kind, a, b in spans})
 
 
-FOUND = "struct<spans:string,n_email:long,n_ip:long,n_card:long,n_phone:long,near:array<struct<entity:string,passage:long>>>"
+FOUND = "struct<spans:string,n_email:long,n_ip:long,n_card:long,n_phone:long,entities:array<string>>"
 _ARROW = pa.struct([
     ("spans", pa.string()),
     *[(f"n_{k}", pa.int64()) for k in KINDS],
-    ("near", pa.list_(pa.struct([("entity", pa.string()), ("passage", pa.int64())]))),
+    ("entities", pa.list_(pa.string())),
 ])
 
 
@@ -117,20 +115,30 @@ def _detect(texts: pa.Array) -> pa.Array:
         text = text.as_py() or ""
         spans = patterned(text)
         count = Counter(k for k, _, _ in spans)
-        rows.append({"spans": spelled(spans), **{f"n_{k}": count[k] for k in KINDS}, "near": passages(text, spans)})
+        rows.append({"spans": spelled(spans), **{f"n_{k}": count[k] for k in KINDS}, "entities": entities(text, spans)})
     return pa.array(rows, _ARROW)
 
 
+def bands(terms: list[str]) -> list[int]:
+    """Numbers of which copies of a text, changed here and there, share at least one."""
+    if not terms:
+        return []
+    hashes = np.array([crc32(t.encode()) for t in terms], dtype=np.uint64)
+    lowest = np.array([(hashes * f >> np.uint64(32)).min() for f in FACTORS], dtype="<u8").reshape(BANDS, BAND_HASHES)
+    return [int.from_bytes(blake2b(bytes([i]) + band.tobytes(), digest_size=8).digest(), "little", signed=True) for i, band in enumerate(lowest)]
+
+
 def _terms_beside(texts: pa.Array) -> pa.Array:
-    """The different terms of each text that stand outside its entities."""
+    """The different terms of each text that stand outside its entities, and their bands."""
     rows = []
     for text in texts.to_pylist():
         parts, at = [], 0
         for _, start, end in sorted(patterned(text), key=lambda s: s[1]):
             parts.append(text[at:start] if start > at else "")
             at = max(at, end)
-        rows.append(sorted(terms_in("0".join([*parts, text[at:]]))))
-    return pa.array(rows, pa.list_(pa.string()))
+        terms = sorted(terms_in("0".join([*parts, text[at:]])))
+        rows.append({"terms": terms, "bands": bands(terms)})
+    return pa.array(rows, pa.struct([("terms", pa.list_(pa.string())), ("bands", pa.list_(pa.int64()))]))
 
 
 def _term_filter(spark: SparkSession, terms: DataFrame) -> Broadcast:
@@ -168,24 +176,29 @@ def revealing_terms(spark: SparkSession, rows: DataFrame, text: str) -> DataFram
     An entity e that occurs in a share p(e) of the texts carries -log p(e).  A term t reveals
     log p(e | t) / p(e) of it.  p(e | t) is what the other texts with t let one expect of a text:
     of k different texts with both, k - 1 speak for it, and p(e) counts as one more text.  So a
-    text's own rare words are no evidence of what it holds, and two texts already are.  Texts
-    that repeat the passage around e word for word count once, so copies are no evidence either.
+    text's own rare words are no evidence of what it holds, and two texts already are.  Copies of
+    a text, also changed ones, count as one text.
     """
-    near = rows.where(F.size("_found.near") > 0).select("_row", F.explode("_found.near").alias("x")).select("_row", "x.*")
-    near = stage(spark, near, "entities")
-    first = near.groupBy("entity", "passage").agg(F.min("_row").alias("_row")).select("entity", "_row").distinct().withColumn("first", F.lit(1))
-    holders = near.select("entity", "_row").distinct().join(first, ["entity", "_row"], "left")
-    several = holders.groupBy("entity").agg(F.count("*").alias("with_entity"), F.count("first").alias("texts")).where("texts > 1")
-    several = stage(spark, several.drop("texts"), "repeated-entities")
-    if several.isEmpty():
-        return several.select(F.col("entity").alias("term"), F.lit(0.0).alias("share"))
-    holders = holders.join(several.select("entity"), "entity")
-    beside = F.arrow_udf(_terms_beside, "array<string>")
-    said = rows.where(F.size("_found.near") > 0).select("_row", beside(F.col(text)).alias("terms"))
-    pairs = holders.join(said, "_row").select("entity", "first", F.explode("terms").alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count("first").alias("texts")).where("texts > 1")
-    together = stage(spark, together, "terms-with-entities")
-    counted = together.join(several, "entity").join(_document_counts(spark, rows.select(text), together.select("term").distinct()), "term")
+    holds = F.size("_found.entities") > 0
+    holders = stage(spark, rows.where(holds).select("_row", F.explode("_found.entities").alias("entity")), "entities")
+    repeated = holders.groupBy("entity").agg(F.count("*").alias("with_entity")).where("with_entity > 1")
+    holders = stage(spark, holders.join(repeated, "entity"), "repeated-entities")
+    if holders.isEmpty():
+        return holders.select(F.col("entity").alias("term"), F.lit(0.0).alias("share"))
+    beside = F.arrow_udf(_terms_beside, "struct<terms:array<string>,bands:array<long>>")
+    said = rows.where(holds).select("_row", beside(F.col(text)).alias("x")).join(holders.select("_row").distinct(), "_row")
+    said = stage(spark, said.select("_row", "x.*"), "texts-with-repeated-entities")
+    banded = said.select(F.col("_row").alias("a"), F.explode("bands").alias("band"))
+    links = banded.join(banded.groupBy("band").agg(F.min("a").alias("b")), "band").select("a", "b").distinct()
+    copies = smallest_reachable(spark, links).withColumnRenamed("node", "_row")
+    holders = holders.join(copies, "_row", "left").withColumn("root", F.coalesce("root", "_row"))
+    several = holders.groupBy("entity").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entity")
+    pairs = holders.join(several, "entity").join(said, "_row").select("entity", "with_entity", "root", F.explode("terms").alias("term"))
+    together = pairs.groupBy("entity", "with_entity", "term", "root").agg(F.count("*").alias("n")).groupBy("entity", "with_entity", "term")
+    together = stage(spark, together.agg(F.sum("n").alias("both"), F.count("*").alias("texts")).where("texts > 1"), "terms-with-entities")
+    if together.isEmpty():
+        return together.select("term", F.lit(0.0).alias("share"))
+    counted = together.join(_document_counts(spark, rows.select(text), together.select("term").distinct()), "term")
     entity = F.col("with_entity") / F.lit(float(max(rows.count(), 2)))
     expected = (F.col("texts") - 1 + entity) / F.col("texts") * F.col("both") / F.greatest("documents", "both")
     share = F.when(entity < 1, 1 - F.log2(expected) / F.log2(entity)).otherwise(0.0)
