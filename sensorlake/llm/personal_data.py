@@ -249,7 +249,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, text: str = "text", keep_text
         wanted = shared.value
         return pa.array([[w for w in terms_in(t or "") if wanted[crc32(w.encode()) % FILTER_SLOTS]] for t in texts.to_pylist()], pa.list_(pa.string()))
 
-    rows = rows.withColumn("_may", F.when(F.length("_found.spans") > 0, may_tell(F.col(text))) if shared else F.array().cast("array<string>"))
+    rows = rows.withColumn("_may", may_tell(F.col(text)) if shared else F.array().cast("array<string>"))
     told = rows.select(F.col("_row").alias("_told_row"), F.explode("_may").alias("term")).join(telling, "term")
     told = told.groupBy("_told_row").agg(F.collect_list(F.struct("term", "share")).alias("_told"))
 
