@@ -4,7 +4,8 @@ A page is a sequence of words and tags.  Words score positive and tags negative,
 learned from pages whose own markup labels the main part (``article`` or ``main``): words in
 places that usually hold main text score most, and tags that mostly stand outside it cost most.
 One scan finds the run with the highest total.  What the run encloses of menus, adverts, forms and
-the like is left out by its element.
+the like is left out by its element, so its content scores nothing and only the tags at its edges
+count: however long such a block is, it does not cut the text around it in two.
 """
 
 from __future__ import annotations
@@ -112,12 +113,14 @@ def labelled_counts(page: str) -> Counter:
 
 
 def weights_from(counts: dict[str, tuple[float, float]]) -> dict[str, float]:
-    """Log odds of standing inside; open words score at least a little, tags and side words never do."""
+    """Log odds of standing inside; open words score at least a little, side words nothing, tags never more."""
     weights = {}
     for feature, (inside, outside) in counts.items():
         odds = float(np.log((inside + 0.5) / (outside + 0.5)))
-        words = feature.startswith("word ") and feature.endswith(" open")
-        weights[feature] = min(max(odds, 0.1), 3.0) if words else max(min(odds, -0.02), -8.0)
+        if feature.startswith("word "):
+            weights[feature] = min(max(odds, 0.1), 3.0) if feature.endswith(" open") else 0.0
+        else:
+            weights[feature] = max(min(odds, -0.02), -8.0)
     return weights
 
 
@@ -137,9 +140,12 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The main text: one line per block, character references decoded, white space reduced."""
     parts = list(pieces(page or ""))
     scores = []
-    for p in parts:
+    for i, p in enumerate(parts):
         words = p[0] == "text"
-        weight = weights.get(_is_side(p), (-1.0 if p[3] else 1.0) if words else -2.0 if p[3] else -0.5)
+        if p[3] and (words or all(x[3] for x in parts[max(i - 1, 0) : i + 2])):
+            scores.append(0.0)
+            continue
+        weight = weights.get(_is_side(p), 1.0 if words else -2.0 if p[3] else -0.5)
         scores.append(weight * len(p[2].split()) if words else weight)
     start, end = best_run(scores)
     blocks = [[]]

@@ -34,6 +34,15 @@ def test_weights_follow_the_labels(spark):
     assert main_text("<p>a b</p>", {}) == "a b"
 
 
+def test_long_side_blocks_do_not_split_an_article(spark):
+    """Side blocks stand outside the labelled articles, but inside this one."""
+    weights = learn_weights(spark.createDataFrame([(page(i),) for i in range(50)], "html string"))
+    links = "<aside><ul>" + "<li><a href='/z'>Some other text to read</a></li>" * 30 + "</ul></aside>"
+    before, after = "first part " * 10, "second part " * 10
+    found = main_text(f"<body><article><p>{before}</p>{links}<p>{after}</p></article></body>", weights)
+    assert found == f"{before.strip()}\n{after.strip()}"
+
+
 def test_best_run_is_the_maximum():
     scores = [1.0, -3.0, 2.0, -1.0, 2.5, -0.5, 0.5, -9.0, 3.0]
     start, end = best_run(scores)
