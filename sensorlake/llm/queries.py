@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import chat_snapshots, hidden_markov, line_rules, main_text, mixing, near_duplicates, packing, personal_data, quality_model, vector_search
+from sensorlake.llm import chat_snapshots, hidden_markov, line_rules, main_text, mixing, near_duplicates, packing, personal_data, quality_model, repeated_lines, vector_search
 
 #: Every how many vectors one is searched for, and how many neighbours it gets.
 QUERY_EVERY = 50
@@ -82,3 +82,9 @@ def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every document under a word model and a hidden Markov model."""
     found = hidden_markov.language_scores(spark, _read(spark, base, "documents"), ~in_fold("doc_id", 5))
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text without the long lines that later documents share."""
+    found = repeated_lines.drop_repeated_lines(spark, _read(spark, base, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
