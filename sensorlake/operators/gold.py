@@ -7,11 +7,14 @@ crosses the shuffle, however skewed the devices are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.flags import flag_columns, flag_sum, hour_label
-from sensorlake.rules import FLAG_NAMES, GOLD_COLUMNS
+from sensorlake.rules import FLAG_NAMES, GOLD_COLUMNS, GOLD_SCHEMA
+from sensorlake.sources.folders import read_version, write_version
 
 
 def anomaly_flags(silver: DataFrame) -> DataFrame:
@@ -21,6 +24,7 @@ def anomaly_flags(silver: DataFrame) -> DataFrame:
     ])
 
 
+@cache
 def _hourly_aggs():
     aggs = [F.count(F.lit(1)).alias("num_events")]
     for m in ("temperature", "humidity", "co2", "battery"):
@@ -45,8 +49,16 @@ def hourly_metrics(silver: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def write_gold(gold: DataFrame, path: str) -> None:
-    """Replace Gold as unpartitioned Parquet, rows ordered by hour for presentation."""
-    gold.orderBy("date_hour").write.mode("overwrite").parquet(path)
+    """Replace Gold with a new version, unpartitioned and ordered by hour for presentation.
+
+    Readers keep seeing the old version until the new one is complete.
+    """
+    write_version(gold.orderBy("date_hour"), path)
+
+
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of Gold; no rows if none was ever completed."""
+    return read_version(spark, path, GOLD_SCHEMA)
 
 
 def preview(gold: DataFrame, n: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ null and empty ids cannot pile up in one partition.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,17 @@ def line_scan(feed_df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+@cache
+def _decoding() -> tuple[Column, Column, list[Column]]:
+    """How to parse ``text`` into ``_line``, whether that is one object, and its fields.
+
+    Built once: jobs that decode one day after the other spend most of a small day on building expressions.
+    """
+    text, line = F.col("text"), F.col("_line")
+    ok = is_single_json_object(text, line)
+    return parse_line(text).alias("_line"), (~ok).alias("json_error"), [F.when(ok, field_text(text, line, f)).alias(f) for f in READING_FIELDS]
+
+
 def decode(scanned: DataFrame, keep_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode each trimmed line as one strict JSON object and pull out the reading fields.
 
@@ -53,11 +64,9 @@ def decode(scanned: DataFrame, keep_text: bool = False, carry: tuple[str, ...] =
     # per referenced field.  Filters cannot move below a generator, so each line is
     # parsed exactly once.
     columns = ["arrival_seq", "text", *carry]
-    lines = scanned.select(F.inline(F.array(F.struct(*columns, parse_line(F.col("text")).alias("_line")))))
-    text, line = F.col("text"), F.col("_line")
-    ok = is_single_json_object(text, line)
-    fields = [F.when(ok, field_text(text, line, f)).alias(f) for f in READING_FIELDS]
-    return lines.select("arrival_seq", (~ok).alias("json_error"), *fields, *(["text"] if keep_text else []), *carry)
+    parsed, json_error, fields = _decoding()
+    lines = scanned.select(F.inline(F.array(F.struct(*columns, parsed))))
+    return lines.select("arrival_seq", json_error, *fields, *(["text"] if keep_text else []), *carry)
 
 
 def in_bounds(value: Column, measure: str) -> Column:

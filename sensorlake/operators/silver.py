@@ -9,6 +9,8 @@ group of copies.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +28,28 @@ TYPED_COLUMNS = (
 )
 
 
-def typed(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Type every decoded record; failed conversions become null and never fail the job."""
-    values = F.struct(
-        "arrival_seq", "event_id", "device_id",
+@cache
+def _typed_fields() -> tuple[Column, ...]:
+    """The typed columns of a decoded record, built once for all days of a job."""
+    return (
+        F.col("arrival_seq"), F.col("event_id"), F.col("device_id"),
         silver_timestamp(F.col("timestamp")).alias("timestamp"),
         numeric_value(F.col("temperature")).alias("temperature"),
         numeric_value(F.col("humidity")).alias("humidity"),
         truncated_int(F.col("co2")).alias("co2"),
         truncated_int(F.col("battery")).alias("battery"),
-        "status", *carry,
+        F.col("status"),
     )
+
+
+def typed(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Type every decoded record; failed conversions become null and never fail the job."""
+    values = F.struct(*_typed_fields(), *[F.col(c) for c in carry])
     # As in decode, the generator keeps later filters from repeating the typing.
     return decoded.where(~F.col("json_error")).select(F.inline(F.array(values)))
 
 
+@cache
 def passes_silver_rules() -> Column:
     present = F.lit(True)
     for c in ("event_id", "device_id", "timestamp", *MEASURES):

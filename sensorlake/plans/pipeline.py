@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sensorlake.operators import gold as gold_ops
 from sensorlake.operators import raw, silver
-from sensorlake.rules import GOLD_SCHEMA, REPORT_COLUMNS
+from sensorlake.rules import REPORT_COLUMNS
 from sensorlake.session import pin_utc, stage
 from sensorlake.sources import landing, sinks, tables
 
@@ -59,6 +59,11 @@ class Locations:
     def bronze(self) -> str:
         return f"{self.root}/bronze"
 
+    @property
+    def arrivals(self) -> str:
+        """The index of first arrivals."""
+        return f"{self.root}/arrivals"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -128,17 +133,13 @@ def audit_silver(spark: SparkSession, loc: Locations, fail_on_error: bool = Fals
 def build_gold(spark: SparkSession, loc: Locations) -> DataFrame:
     gold = gold_ops.hourly_metrics(silver.read_silver(spark, loc.silver))
     gold_ops.write_gold(gold, loc.gold)
-    return read_gold(spark, loc.gold)
-
-
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(GOLD_SCHEMA).parquet(path)
+    return gold_ops.read_gold(spark, loc.gold)
 
 
 def publish(spark: SparkSession, loc: Locations, table: str, jdbc_url: str | None = None,
             properties: dict | None = None) -> DataFrame:
     """Replace the serving table with Gold; refuses (and touches nothing) when Gold is empty."""
-    gold = read_gold(spark, loc.gold)
+    gold = gold_ops.read_gold(spark, loc.gold)
     sinks.publish_table(gold, table, jdbc_url, properties, column_types="date_hour VARCHAR(19)",
                         location=f"{loc.root}/serving")
     if jdbc_url:

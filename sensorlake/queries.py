@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from sensorlake.operators import devices as device_ops
 from sensorlake.operators import estimates, faults, models, quality, raw, recovery, registry, rooms, sequence, silver
 from sensorlake.operators import gold as gold_ops
-from sensorlake.plans import pipeline, refresh
+from sensorlake.plans import arrivals, daily, pipeline, refresh
 from sensorlake.plans.layers import Layers, StagedLayers
+from sensorlake.rules import GOLD_SCHEMA
 from sensorlake.session import run_dir, stage
 from sensorlake.sources import landing, sinks
 
@@ -106,7 +107,7 @@ def gold_hourly_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Write hourly Gold over all devices and read it back."""
     loc = pipeline.Locations(run_dir(spark, "gold"))
     gold_ops.write_gold(Layers(spark, base).gold, loc.gold)
-    return pipeline.read_gold(spark, loc.gold)
+    return gold_ops.read_gold(spark, loc.gold)
 
 
 def gold_preview(spark: SparkSession, base: str) -> DataFrame:
@@ -448,9 +449,10 @@ def silver_day_refresh(spark: SparkSession, base: str) -> DataFrame:
     bronze = landing.read_bronze(spark, loc.bronze)
     cutoff = _midpoint_seq(bronze)
     old = bronze.where(F.col("arrival_seq") <= cutoff)
-    silver.write_silver(refresh.silver_from_lines(old), loc.silver)
+    typed = refresh.index_lines(spark, old, loc.arrivals, "before")
+    silver.write_silver(silver.readings(silver.filtered(typed)), loc.silver)
     new_lines = bronze.where(F.col("arrival_seq") > cutoff)
-    return refresh.refresh_days(spark, bronze, new_lines, loc.silver, f"{loc.root}/staging/days")
+    return refresh.refresh_days(spark, bronze, new_lines, loc.silver, loc.arrivals, f"{loc.root}/staging/days", "after")
 
 
 def _silver_before_cutoff(spark: SparkSession, base: str, name: str):
@@ -459,6 +461,7 @@ def _silver_before_cutoff(spark: SparkSession, base: str, name: str):
     cutoff = _midpoint_seq(layers.decoded)
     before = layers.filtered.where(F.col("arrival_seq") <= cutoff)
     silver.write_silver(silver.readings(before), loc.silver)
+    arrivals.add_load(before, loc.arrivals, "before")
     batch = layers.filtered.where(F.col("arrival_seq") > cutoff)
     return loc, batch
 
@@ -466,7 +469,7 @@ def _silver_before_cutoff(spark: SparkSession, base: str, name: str):
 def silver_upsert_batch(spark: SparkSession, base: str) -> DataFrame:
     """Merge the second half of the feed into Silver built from the first half, by event id."""
     loc, batch = _silver_before_cutoff(spark, base, "silver_upsert")
-    refresh.upsert_batch(spark, loc.silver, batch, f"{loc.root}/staging/upsert")
+    refresh.upsert_batch(spark, loc.silver, batch, loc.arrivals, "after", f"{loc.root}/staging/upsert")
     return silver.read_silver(spark, loc.silver)
 
 
@@ -475,8 +478,9 @@ def recover_drifted_readings(spark: SparkSession, base: str) -> DataFrame:
     layers = StagedLayers(spark, base, keep_text=True)
     loc = pipeline.Locations(run_dir(spark, "recovery"))
     silver.write_silver(layers.silver, loc.silver)
+    arrivals.add_load(layers.filtered, loc.arrivals, "feed")
     recovered = stage(spark, recovery.recover_drifted(layers.decoded, silver.read_silver(spark, loc.silver)), "recovered")
-    refresh.upsert_batch(spark, loc.silver, recovered, f"{loc.root}/staging/upsert")
+    refresh.upsert_batch(spark, loc.silver, recovered, loc.arrivals, "recovered", f"{loc.root}/staging/upsert")
     return recovered
 
 
@@ -484,8 +488,34 @@ def gold_hour_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh Gold for just the hours that gained Silver rows from a new batch."""
     loc, batch = _silver_before_cutoff(spark, base, "gold_refresh")
     gold_ops.write_gold(gold_ops.hourly_metrics(silver.read_silver(spark, loc.silver)), loc.gold)
-    refresh.upsert_batch(spark, loc.silver, batch, f"{loc.root}/staging/upsert")
-    return refresh.refresh_gold(spark, loc.gold, loc.silver, batch, f"{loc.root}/staging/gold")
+    refresh.upsert_batch(spark, loc.silver, batch, loc.arrivals, "after", f"{loc.root}/staging/upsert")
+    return refresh.refresh_gold(spark, loc.gold, loc.silver, batch)
+
+
+def daily_batch_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Land Bronze, merge it day by day into Silver and Gold and return the log of the runs."""
+    return _caught_up(spark, base, "daily").log()
+
+
+def gold_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state of every Gold hour, with the batch dates between which it was current."""
+    return _caught_up(spark, base, "gold_history").gold_history()
+
+
+def _caught_up(spark: SparkSession, base: str, name: str) -> daily.DailyTables:
+    loc = pipeline.Locations(run_dir(spark, name))
+    pipeline.land(Layers(spark, base).feed, loc)
+    return daily.catch_up(spark, loc.bronze, f"{loc.root}/daily")
+
+
+def event_id_index(spark: SparkSession, base: str) -> DataFrame:
+    """Index the first arrivals of every event id, one batch date after the other."""
+    loc = pipeline.Locations(run_dir(spark, "event_ids"))
+    pipeline.land(Layers(spark, base).feed, loc)
+    for day in landing.bronze_days(spark, loc.bronze):
+        records = silver.typed(refresh.decoded_from_bronze(landing.read_bronze(spark, loc.bronze, day, day)))
+        arrivals.add_load(records, f"{loc.root}/arrivals", day)
+    return arrivals.first_arrivals(spark, f"{loc.root}/arrivals")
 
 
 def gold_publish(spark: SparkSession, base: str) -> DataFrame:
@@ -501,7 +531,7 @@ def gold_csv_export(spark: SparkSession, base: str) -> DataFrame:
     layers = Layers(spark, base)
     loc = pipeline.Locations(run_dir(spark, "gold_csv"))
     sinks.write_csv_with_header(layers.gold, loc.gold_csv, order_by="date_hour")
-    return sinks.read_csv_with_header(spark, loc.gold_csv, pipeline.GOLD_SCHEMA)
+    return sinks.read_csv_with_header(spark, loc.gold_csv, GOLD_SCHEMA)
 
 
 def raw_to_serving_end_to_end(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,8 @@ that arrival order survives the round trip without relying on file layout.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,6 +115,15 @@ def read_bronze(spark: SparkSession, path: str, first_day=None, last_day=None) -
     )
 
 
+def bronze_days(spark: SparkSession, path: str) -> list[str]:
+    """The batch dates that Bronze holds, in order; lists folders and reads no line."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.globStatus(hadoop.Path(path, "year=*/month=*/day=*")) or []
+    parts = [[int(p.split("=")[1]) for p in str(status.getPath()).split("/")[-3:]] for status in found]
+    return sorted(str(date(*p)) for p in parts)
+
+
 def bronze_partition_summary(bronze: DataFrame) -> DataFrame:
     """Per batch date: distinct files, lines and the highest arrival_seq."""
     return (

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sensorlake import queries as q
 from sensorlake.operators import gold, silver
-from sensorlake.plans import pipeline, refresh
+from sensorlake.plans import arrivals, pipeline, refresh
 from sensorlake.plans.layers import Layers, StagedLayers
+from sensorlake.rules import GOLD_SCHEMA
 from sensorlake.session import run_dir
 from sensorlake.sources import landing, sinks
 from tests import brute
@@ -75,7 +76,8 @@ def test_silver_upsert_equals_full_build_and_replays(spark, small_dir, full_silv
     layers = Layers(spark, small_dir)
     root = run_dir(spark, "replay")
     silver.write_silver(layers.silver, f"{root}/silver")
-    inserted = refresh.upsert_batch(spark, f"{root}/silver", layers.filtered, f"{root}/staging")
+    arrivals.add_load(layers.filtered, f"{root}/arrivals", "all")
+    inserted = refresh.upsert_batch(spark, f"{root}/silver", layers.filtered, f"{root}/arrivals", "again", f"{root}/staging")
     assert inserted.count() == 0
     assert rows_of(silver.read_silver(spark, f"{root}/silver"), 1) == full_silver
 
@@ -90,10 +92,11 @@ def test_gold_refresh_makes_good_a_run_that_stopped_after_silver(spark, small_di
     silver.write_silver(silver.readings(early), f"{root}/silver")
     gold.write_gold(gold.hourly_metrics(silver.readings(early)), f"{root}/gold")
     batch = layers.filtered.where(F.col("arrival_seq") > 800)
-    for _ in range(2):  # the first run stopped here, so the second finds nothing to insert
-        refresh.upsert_batch(spark, f"{root}/silver", batch, f"{root}/staging")
+    arrivals.add_load(early, f"{root}/arrivals", "early")
+    for _ in range(2):  # the first run stopped here, so the second merges the same rows again
+        refresh.upsert_batch(spark, f"{root}/silver", batch, f"{root}/arrivals", "late", f"{root}/staging")
     for _ in range(2):
-        refreshed = refresh.refresh_gold(spark, f"{root}/gold", f"{root}/silver", batch, f"{root}/staging_gold")
+        refreshed = refresh.refresh_gold(spark, f"{root}/gold", f"{root}/silver", batch)
         assert same_rows(rows_of(refreshed, 1), full_gold)
 
 
@@ -148,7 +151,7 @@ def test_csv_export_has_one_header_and_ordered_rows(spark, small_dir, full_gold)
     assert lines[0].split(",") == gold.columns
     hours = [ln.split(",")[0] for ln in lines[1:]]
     assert hours == sorted(hours) and len(hours) == len(full_gold)
-    assert same_rows(rows_of(sinks.read_csv_with_header(spark, path, pipeline.GOLD_SCHEMA), 1), full_gold)
+    assert same_rows(rows_of(sinks.read_csv_with_header(spark, path, GOLD_SCHEMA), 1), full_gold)
 
 
 def test_date_range_reads_only_partitions_in_range(spark, small_dir, full_silver):
