@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from sensorlake.session import stage
 
-#: A line counts as furniture above this many different documents and this share of its host's documents.
+#: A line of at least so many words is furniture if more of its host's documents than this hold it.
 LINE_DOCUMENTS = 10
-LINE_SHARE = 0.02
+LEAST_LINE_WORDS = 4
+#: Documents are copies of one article if they have a long line and this many others in common with
+#: many documents, and such lines make up more than this share of their words.
+COPIED_LINES = 1
+LONG_LINE_WORDS = 8
+COPIED_SHARE = 0.5
 #: A document needs this share of its words outside furniture, and this many words in all.
 LEAST_SHARE = 0.2
 LEAST_WORDS = 10
@@ -77,6 +82,12 @@ def line_hashes(text: Column) -> Column:
     return F.filter(lines, lambda x: x["words"] > 0)
 
 
+def _only(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose host and line are among the chosen ones; null hosts are one host."""
+    chosen = chosen.select(F.col("host").alias("of"), F.col("line").alias("common"))
+    return lines.join(chosen, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")), "left_semi")
+
+
 def quality_rules(
     spark: SparkSession,
     docs: DataFrame,
@@ -84,30 +95,34 @@ def quality_rules(
     text: str = "text",
     host: str = "source",
     line_documents: int = LINE_DOCUMENTS,
-    line_share: float = LINE_SHARE,
 ) -> DataFrame:
     """One row per document with its counts, ``furniture_words``, ``base_failed`` and ``kept``.
 
-    When a line's documents are counted, those that share the lowest hash among their other lines
-    count as one: copies of one text, changed here and there, do not make its lines furniture.  Null hosts are
-    one host.  Null, empty and very short texts fail the base rules; no rows give no rows.
+    A line's documents are counted per host, whatever its size.  Copies of one article would make
+    furniture of its lines, so documents that mostly consist of the same several long lines count as
+    one.  Null hosts are one host.  Null, empty and very short texts fail the base rules; no rows
+    give no rows.
     """
     ruled = with_word_rules(docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text")), "text")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     ruled = ruled.select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", *counts, line_hashes(F.col("text")).alias("lines"))
     ruled = stage(spark, ruled, "line-hashes")
 
-    lines = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    different = ruled.select("host", F.slice(lines, 1, 2).alias("lowest"), F.explode(lines).alias("line"))
-    like = F.when(F.col("line") == F.get("lowest", F.lit(0)), F.get("lowest", F.lit(1))).otherwise(F.get("lowest", F.lit(0)))
-    different = different.select("host", "line", like.alias("like")).distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-    hosts = ruled.groupBy("host").agg(F.count("*").alias("host_documents")).withColumnRenamed("host", "of")
-    many = different.where(F.col("documents") > line_documents).join(hosts, F.col("host").eqNullSafe(F.col("of")))
-    furniture = many.where(F.col("documents") > line_share * F.col("host_documents")).select("of", F.col("line").alias("common"))
-
-    held = ruled.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.words")
-    removed = held.join(furniture, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
-    removed = removed.groupBy("row").agg(F.sum("words").alias("furniture_words"))
+    once = F.array_distinct(F.filter("lines", lambda x: x["words"] >= LEAST_LINE_WORDS))
+    held = ruled.select("row", "host", "n_words", F.explode(once).alias("x")).select("row", "host", "n_words", "x.line", "x.words")
+    frequent = held.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > line_documents)
+    held = stage(spark, _only(held, frequent), "frequent-lines")
+
+    long = F.when(F.col("words") >= LONG_LINE_WORDS, F.col("line"))
+    shared = held.groupBy("row").agg(F.array_sort(F.collect_set(long)).alias("long"), F.sum("words").alias("in_common"))
+    others = F.array_remove("long", F.col("line"))
+    copied = (F.size(others) >= COPIED_LINES) & (F.col("in_common") > COPIED_SHARE * F.col("n_words"))
+    article = F.when(copied, F.get(others, F.lit(0))).otherwise(F.col("row")).alias("article")
+    different = held.join(shared, "row").select("host", "line", article).distinct()
+    furniture = different.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > line_documents)
+
+    every = ruled.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.words")
+    removed = _only(every, furniture).groupBy("row").agg(F.sum("words").alias("furniture_words"))
     judged = ruled.drop("lines").join(removed, "row", "left")
     judged = judged.withColumn("furniture_words", F.coalesce("furniture_words", F.lit(0)))
     depleted = F.col("n_words") - F.col("furniture_words") < LEAST_SHARE * F.col("n_words")
