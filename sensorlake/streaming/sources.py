@@ -16,17 +16,18 @@ from sensorlake.session import pin_utc
 LINE_SCHEMA = T.StructType([
     T.StructField("arrival_seq", T.LongType()),
     T.StructField("line", T.StringType()),
+    T.StructField("delivery_id", T.LongType()),
 ])
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream every line landed in ``folder``: ``arrival_seq, line``."""
+def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Stream every line landed in ``folder``: ``arrival_seq, line`` (plus ``carry``: ``delivery_id``)."""
     pin_utc(spark)
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(folder)
-        .select("arrival_seq", "line")
+        .select("arrival_seq", "line", *carry)
     )
 
 
