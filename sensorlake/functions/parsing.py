@@ -13,6 +13,7 @@ from sensorlake.rules import (
     DECODED_SCHEMA,
     NUMERIC_PATTERN,
     RAW_TIMESTAMP_PATTERN,
+    READING_FIELDS,
     SILVER_TIMESTAMP_FORMAT,
     SILVER_TIMESTAMP_PATTERN,
     WHITESPACE_CLASS,
@@ -36,6 +37,16 @@ _STRICT_JSON = {
 
 _DECODE_SCHEMA = DECODED_SCHEMA.add("_corrupt", "string")
 
+# A JSON text in tokens: a string, a structural character, or what stands between those.
+_JSON_TOKEN = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\],:]|[^"{}\[\],:]++'
+
+# Values that the parser may spell differently: numbers with trailing zeros, exponents, many
+# digits or a size that Java prints with an exponent, and a reading field's arrays and objects.
+_RESPELLED = (
+    r":\s*(?:-0[,}\s]|-?(?:[0-9]+\.[0-9]+0[,}\s]|[0-9.]+[eE]|[0-9.]{17}|0\.00|[0-9]{8,}\.))"
+    rf'|(?:{"|".join(READING_FIELDS)}|\\[^"]*+)"\s*:\s*[\[{{]'
+)
+
 
 def trim_line(line: Column) -> Column:
     """Strip leading and trailing Unicode white space (a byte-order mark is kept).
@@ -52,17 +63,54 @@ def parse_line(text: Column) -> Column:
     """Everything that takes a JSON parser or a scan of the line, as one struct.
 
     ``parsed`` is the strict reading; ``pair`` counts the elements of ``[text,0]``; ``alone``
-    tells whether ``[text]`` has one element; ``respelled`` marks lines with a number that the
-    parser would spell differently (``18.50``, ``1E2``, more digits than a double holds).
+    tells whether ``[text]`` has one element; ``written`` holds the reading fields as the line
+    writes them, where the parser might spell one differently (``18.50``, ``1E2``, ``[1, 2]``).
     """
     alone = F.when(text.contains("]"), F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1).otherwise(True)
     return F.struct(
         decode_record(text).alias("parsed"),
         F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).alias("pair"),
         alone.alias("alone"),
-        text.rlike(r":\s*-?(?:[0-9]+\.[0-9]+0[,}\s]|[0-9.]+[eE]|[0-9.]{17})").alias("respelled"),
+        F.when(text.rlike(_RESPELLED), written_fields(text)).alias("written"),
+    )
+
+
+def written_fields(text: Column) -> Column:
+    """The reading fields of a JSON object as a struct of JSON texts, each exactly as written.
+
+    One pass over the tokens keeps the nesting depth and the place where the current top-level
+    value began.  The last of several equal keys counts.
+    """
+    no_text = F.lit(None).cast("string")
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit(1).alias("at"), F.lit(1).alias("begin"), no_text.alias("string"), no_text.alias("key"),
+        *[no_text.alias(f) for f in READING_FIELDS],
     )
 
+    def step(held: Column, token: Column) -> Column:
+        top = held["depth"] == 1
+        named = top & (token == ":")
+        ended = top & token.isin(",", "}")
+        value = F.btrim(F.substr(text, held["begin"], held["at"] - held["begin"]), F.lit(" \t\r\n"))
+        depth = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(
+            (held["depth"] + depth).alias("depth"),
+            (held["at"] + F.char_length(token)).alias("at"),
+            F.when(named, held["at"] + 1).otherwise(held["begin"]).alias("begin"),
+            F.when(top & token.startswith('"'), token).otherwise(held["string"]).alias("string"),
+            F.when(named, _unescaped(held["string"])).otherwise(held["key"]).alias("key"),
+            *[F.when(ended & (held["key"] == f), value).otherwise(held[f]).alias(f) for f in READING_FIELDS],
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), F.lit(0))
+    return F.aggregate(tokens, start, step, lambda held: F.struct(*[held[f].alias(f) for f in READING_FIELDS]))
+
+
+def _unescaped(string: Column) -> Column:
+    """The content of a JSON string."""
+    escaped = F.get_json_object(F.concat(F.lit('{"s":'), string, F.lit("}")), "$.s")
+    return F.when(string.contains("\\"), escaped).otherwise(F.substr(string, F.lit(2), F.char_length(string) - 2))
+
 
 def is_single_json_object(text: Column, line: Column) -> Column:
     """True when ``text`` is exactly one JSON object and nothing else; ``line`` is its ``parse_line``.
@@ -75,13 +123,10 @@ def is_single_json_object(text: Column, line: Column) -> Column:
     return text.startswith("{") & text.endswith("}") & line["parsed"]["_corrupt"].isNull() & F.coalesce(whole, F.lit(False))
 
 
-def field_text(text: Column, line: Column, field: str) -> Column:
-    """A decoded field, with numbers as the line spells them."""
-    value = line["parsed"][field]
-    written = F.regexp_extract(text, rf'(?s)^.*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = (written.try_cast("double") == value.try_cast("double")) | value.isin('"Infinity"', '"-Infinity"')
-    # nested, because Spark may evaluate both sides of an ``and`` to share their parts
-    return F.when(line["respelled"], F.when((written != "") & same, written).otherwise(value)).otherwise(value)
+def field_text(line: Column, field: str) -> Column:
+    """A decoded field: strings by their content, numbers, arrays and objects as the line writes them."""
+    written = line["written"][field]
+    return F.when(written.rlike(r"\A[-0-9\[{]"), written).otherwise(line["parsed"][field])
 
 
 def decode_record(text: Column) -> Column:

@@ -51,7 +51,7 @@ def _decoding() -> tuple[Column, Column, list[Column]]:
     """
     text, line = F.col("text"), F.col("_line")
     ok = is_single_json_object(text, line)
-    return parse_line(text).alias("_line"), (~ok).alias("json_error"), [F.when(ok, field_text(text, line, f)).alias(f) for f in READING_FIELDS]
+    return parse_line(text).alias("_line"), (~ok).alias("json_error"), [F.when(ok, field_text(line, f)).alias(f) for f in READING_FIELDS]
 
 
 def decode(scanned: DataFrame, keep_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -49,6 +49,19 @@ def scan(feed_rows):
     return out
 
 
+def _written(text):
+    """Top-level keys of a valid JSON object with their values as the text writes them."""
+    decoder, space = json.JSONDecoder(), re.compile(r"[ \t\r\n]*")
+    at = space.match(text, 1).end()
+    while text[at] != "}":
+        key, at = decoder.raw_decode(text, at)
+        begin = space.match(text, space.match(text, at).end() + 1).end()
+        _, at = decoder.raw_decode(text, begin)
+        yield key, text[begin:at]
+        at = space.match(text, at).end()
+        at = space.match(text, at + (text[at] == ",")).end()
+
+
 def decode(text):
     """Reading fields as text, or None for a line that is not one JSON object."""
     try:
@@ -57,7 +70,7 @@ def decode(text):
         return None
     if not isinstance(obj, _Obj):
         return None
-    out, plain = {}, json.loads(text)
+    out, written = {}, dict(_written(text))
     for f in FIELDS:
         v = obj.get(f)
         if v is None:
@@ -67,7 +80,7 @@ def decode(text):
         elif isinstance(v, bool):
             out[f] = "true" if v else "false"
         else:
-            out[f] = json.dumps(plain[f], separators=(",", ":"))
+            out[f] = written[f]
     return out
 
 

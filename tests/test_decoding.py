@@ -15,6 +15,10 @@ LINES = [
     '{"event_id":"a"},0]', '{"event_id":"a"}],[0', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a"}],{"b":1}',
     '{"event_id":"a"}, 0], {"event_id":"b"}', '{"event_id":"a"} x', '[{"event_id":"a"}]', '{"event_id":"a"}}',
     '{"event_id":"a","diag":[1,{"co2":2.50}],"co2":7,"temperature":-0.10,"humidity":18.0,"battery":"3.50"}',
+    '{"temperature":0.0005,"humidity":12345678.5,"co2":-0,"battery":[1.50, 2],"status":{"a": [1, {"co2": 3.0}], "b":"}"}}',
+    '{"temperature":18.50,"diag":{"temperature":18.500},"status":"a\\"b: 1.50, {","co2" : 1E2 , "battery":1.0,"battery":2.50}',
+    '{"\\u0063o2":7.10,"humidity":[ ],"battery":null,"temperature":true,"status":"[1, 2]","event_id":"é😀\\n","device_id":9.990}',
+    '{}', '{"diag":[' + '"x",' * 5000 + '1.50],"co2":0.0001}', '{"diag":"' + "y\\\\" * 20000 + '","co2":2.50}',
 ]
 
 
