@@ -101,9 +101,12 @@ def mix(
     cut = cut.where((F.col("start") <= F.col("rest")) & (F.col("rest") < F.col("start") + F.col("range_size")))
     cut = cut.select("of", F.col("range").alias("cut_range"), F.col("start").alias("cut_start"))
     plan = targets.join(cut, F.col("of").eqNullSafe(F.col("source")), "left")
-    plan = plan.select(F.col("source").alias("of"), "source_size", "target", "epochs", "rest", "cut_range", "cut_start")
+    plan = plan.select("source", "source_size", "target", "epochs", "rest", "cut_range", "cut_start")
+    # one row per source and range, so that a large source's documents spread over many tasks
+    spread = ranges.select(F.col("source").alias("of"), F.col("range").alias("of_range"))
+    plan = spread.join(plan, F.col("of").eqNullSafe(F.col("source"))).drop("source")
 
-    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("of_range")))
     columns = ["doc_id", "text_key", "size", "source_size", "target"]
     whole = F.col("size") * F.col("epochs")
     outside = placed.where(F.col("cut_range").isNull() | (F.col("range") != F.col("cut_range")))

@@ -164,8 +164,23 @@ def _priced_configurations(prices: np.ndarray, lengths: np.ndarray, capacity: in
 def configurations(histogram: np.ndarray, capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
     """Configurations and how often each is used, so that every piece is placed exactly once.
 
-    ``histogram[l]`` is the number of pieces of length l, up to ``capacity``.
+    ``histogram[l]`` is the number of pieces of length l, up to ``capacity``.  Where full
+    configurations can serve nearly all lengths, holding out for them wastes least; where lengths
+    do not add up to the capacity, every configuration of the program counts.  Unless the first
+    leaves next to no room empty, both are solved and the one with fewer sequences is taken.
     """
+
+    def sequences(used: list[tuple[tuple[int, ...], int]]) -> int:
+        return sum(times for _, times in used)
+
+    full = rounded_program(histogram, capacity, capacity - 2)
+    if (sequences(full) - 1) * capacity <= 1.001 * (histogram * np.arange(capacity + 1)).sum():
+        return full
+    return min(full, rounded_program(histogram, capacity, 0), key=sequences)
+
+
+def rounded_program(histogram: np.ndarray, capacity: int, least: int) -> list[tuple[tuple[int, ...], int]]:
+    """The linear program's configurations that hold ``least`` tokens or more, rounded, and best fit for the rest."""
     left = histogram.astype(np.int64).copy()
     used: dict[tuple[int, ...], int] = defaultdict(int)
     if left[capacity]:
@@ -191,7 +206,7 @@ def configurations(histogram: np.ndarray, capacity: int = CAPACITY) -> list[tupl
             prices = prices * np.exp(-0.02 * np.clip(burden - 1, -1, 4))
         placed = 0
         for held, share in sorted(shares.items(), key=lambda x: (-sum(x[0]), -x[1], x[0])):
-            if sum(held) < capacity - 2:
+            if sum(held) < least:
                 break
             need = defaultdict(int)
             for l in held:

@@ -42,6 +42,13 @@ def test_configurations_place_everything_in_few_sequences(pieces):
     assert sum(times for _, times in used) <= np.ceil(lengths.sum() / 1024) * 1.01 + 1
 
 
+def test_lengths_that_never_fill_a_sequence():
+    """Two ways to combine these four lengths, 4056 tokens each, serve all pieces; best fit alone takes 11,000 sequences."""
+    histogram = np.zeros(4097, dtype=int)
+    histogram[[2109, 1095, 1176, 852]] = 6000, 6000, 6000, 12_000
+    assert sum(times for _, times in configurations(histogram, 4096)) <= 9010
+
+
 def test_round_trip(spark, vocabulary):
     rng = random.Random(10)
     texts = ODD + [None, "same text"] + ["same text"] * 50 + [" ".join(rng.choices(["of", "the", "thonder", "é"], k=rng.randrange(900))) for _ in range(120)]
