@@ -1,13 +1,14 @@
 """Score texts with a hidden Markov language model trained on the corpus.
 
 The model walks through hidden states and emits a word in each.  Frequent words are symbols of
-their own; every other word is one of a few rare symbols, and within it follows its own corpus
-frequency, so each word of the corpus has a probability and unseen words share one.  Baum-Welch
-trains the model: tasks sum expected counts over their part of the corpus, and the sums give the
-next parameters.  The forward recursion then yields each whole text's exact likelihood.
-
-The word counts of the corpus are a table, never held in one place: texts carry their rare words
-to it by a join, and only the frequent words are shared with all tasks.
+their own; while the states are trained, every other word is one of a few rare symbols.
+Baum-Welch trains the model: tasks sum expected counts over their part of the corpus, and the sums
+give the next parameters.  A last pass counts in which states each rare word stands, so that every
+word of the corpus has its own probability in every state; unseen words share one.  The forward
+recursion then yields each whole text's exact likelihood.
+
+What is known of the words is a table, never held in one place: texts carry their rare words to it
+by a join, and only the frequent words are shared with all tasks.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.session import stage
 
 STATES = 8
-#: Words with a symbol of their own; their number bounds the model and what is shared with tasks.
+#: Words shared with all tasks; the others are a table as large as the vocabulary.
 FREQUENT_WORDS = 60_000
 PASSES = 2
 #: Training reads the corpus in stretches of this many tokens.
@@ -34,6 +36,8 @@ FIRST_STRETCHES = 4000
 FIRST_PASSES = 25
 MOST_HELD = 400_000
 SEED = 5
+#: A rare word leans to the states of its own occurrences as if it had this many more, average ones.
+AVERAGE_OCCURRENCES = 2.0
 END = b""
 
 
@@ -77,8 +81,8 @@ class HiddenMarkov:
     moves: np.ndarray
     emits: np.ndarray  # symbol x state
 
-    def expected(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """Expected starts, moves and emissions over equally long stretches, and their log likelihood."""
+    def posteriors(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """State probabilities (position x stretch x state) of equally long stretches, expected moves and log likelihood."""
         n, length = symbols.shape
         ahead = np.empty((length, n, len(self.start)))
         scale = np.empty((length, n))
@@ -98,9 +102,14 @@ class HiddenMarkov:
                 moves += ahead[t - 1].T @ after
                 back = after @ self.moves.T
             ahead[t] = posterior
+        return ahead, moves * self.moves, float(np.log(scale).sum())
+
+    def expected(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected starts, moves and emissions over equally long stretches, and their log likelihood."""
+        ahead, moves, likelihood = self.posteriors(symbols)
         flat = symbols.T.ravel()
         emits = np.stack([np.bincount(flat, ahead[:, :, k].ravel(), minlength=len(self.emits)) for k in range(len(self.start))], axis=1)
-        return ahead[0].sum(axis=0), moves * self.moves, emits, float(np.log(scale).sum())
+        return ahead[0].sum(axis=0), moves, emits, likelihood
 
     @classmethod
     def from_counts(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray, share: np.ndarray) -> HiddenMarkov:
@@ -188,6 +197,63 @@ def fit(spark: SparkSession, coded: DataFrame, share: np.ndarray, states: int =
     return model
 
 
+def rare_word_states(spark: SparkSession, coded: DataFrame, model: HiddenMarkov) -> DataFrame:
+    """``word``, ``count`` and expected occurrences in each state (``k0``, ``k1``, ...) of all rare words.
+
+    ``coded`` has the texts' ``symbols`` and, in order, the words behind the rare ones (``rare``).
+    """
+    shared = spark.sparkContext.broadcast((model.start, model.moves, model.emits))
+    names = [f"k{k}" for k in range(len(model.start))]
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = HiddenMarkov(*shared.value), []
+
+        def texts() -> Iterator[bytes]:
+            for batch in batches:
+                waiting.extend(batch.column(1).flatten().to_pylist())
+                yield from batch.column(0).to_pylist()
+
+        for some in _stretches(texts()):
+            states = held.posteriors(some)[0].transpose(1, 0, 2)[some < RARE_SYMBOLS]
+            met = pa.array(waiting[: len(states)], pa.binary()).dictionary_encode()
+            del waiting[: len(states)]
+            at = met.indices.to_numpy()
+            size, states = len(met.dictionary), states[: len(at)]  # the last stretch starts over to be full
+            sums = {name: np.bincount(at, states[:, k], minlength=size) for k, name in enumerate(names)}
+            yield pa.RecordBatch.from_pydict({"word": met.dictionary, "count": np.bincount(at, minlength=size), **sums})
+
+    found = coded.select("symbols", "rare").mapInArrow(expect, "word binary, count long, " + ", ".join(f"{k} double" for k in names))
+    return found.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("count", *names)])
+
+
+def rare_word_leanings(spark: SparkSession, coded: DataFrame, model: HiddenMarkov) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """How much each rare word leans to each state: a table, the unseen words' leanings and the totals.
+
+    A word's ``leaning`` has one byte per state, from 1 to 255.  In a state, a rare symbol's
+    probability is divided among its words by (count + 0.5) times leaning; unseen words count 0.
+    """
+    names = [f"k{k}" for k in range(len(model.start))]
+    is_ascii = F.char_length(F.col("word").cast("string")) == F.octet_length("word")
+    words_ = stage(spark, rare_word_states(spark, coded, model).withColumn("symbol", F.when(is_ascii, 0).otherwise(1)), "rare-words")
+    average = np.full((RARE_SYMBOLS, len(names)), 1.0)
+    for row in words_.groupBy("symbol").agg(*[F.sum(k).alias(k) for k in names]).collect():
+        average[row["symbol"]] += [row[k] for k in names]
+    average /= average.sum(axis=1, keepdims=True)
+    unseen = np.clip(np.round(255 * average), 1, 255)
+
+    def leaning(k: int) -> Column:
+        usual = F.when(F.col("symbol") == 0, float(average[0, k])).otherwise(float(average[1, k]))
+        share = (F.col(names[k]) + AVERAGE_OCCURRENCES * usual) / (F.col("count") + AVERAGE_OCCURRENCES)
+        return F.least(F.greatest(F.round(255 * share), F.lit(1)), F.lit(255)).cast("int").alias(names[k])
+
+    leaning_words = words_.select("word", "count", "symbol", *[leaning(k) for k in range(len(names))])
+    totals = 0.5 * unseen
+    for row in leaning_words.groupBy("symbol").agg(*[F.sum((F.col("count") + 0.5) * F.col(k)).alias(k) for k in names]).collect():
+        totals[row["symbol"]] += [row[k] for k in names]
+    packed = F.unhex(F.concat(*[F.lpad(F.hex(k), 2, "0") for k in names]))
+    return leaning_words.select("word", "count", packed.alias("leaning")), unseen, totals
+
+
 def language_scores(
     spark: SparkSession,
     docs: DataFrame,
@@ -252,25 +318,40 @@ def language_scores(
 
     share = np.concatenate([mass, known[RARE_SYMBOLS:] + 0.5])
     model = fit(spark, coded.where("learned"), share / share.sum(), states, passes)
-    trained = spark.sparkContext.broadcast((model.start, model.moves, model.emits, np.log10(mass)))
+    rare_words, unseen, totals = rare_word_leanings(spark, coded.where("learned"), model)
+    trained = spark.sparkContext.broadcast((model.start, model.moves, model.emits, unseen, totals))
 
     @F.arrow_udf("double")
-    def likelihood(texts: pa.Array) -> pa.Array:
-        *parameters, rare_mass = trained.value
-        held = HiddenMarkov(*parameters)
+    def likelihood(texts: pa.Array, leanings: pa.Array) -> pa.Array:
+        start, moves, emits, unseen, totals = trained.value
         scores = []
-        for at in range(0, len(texts), 4000):
-            some = [np.frombuffer(t.as_py(), dtype="<u2") for t in texts[at : at + 4000]]
-            within = np.array([(t == 0).sum() * rare_mass[0] + (t == 1).sum() * rare_mass[1] for t in some])
-            scores.append(held.log10_likelihood(some) - within)
+        for at in range(0, len(texts), 2000):
+            some = [np.frombuffer(t, dtype="<u2") for t in texts[at : at + 2000].to_pylist()]
+            flat = np.concatenate(some).astype(np.int64)
+            ends = np.cumsum([len(t) for t in some])
+            rare = np.flatnonzero(flat < RARE_SYMBOLS)
+            leans = unseen[flat[rare]]
+            listed = leanings[at : at + 2000]
+            known = listed.flatten()
+            first_rare = np.searchsorted(rare, np.concatenate(([0], ends[:-1])))
+            of_text = np.repeat(first_rare, pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
+            leans[of_text + pc.struct_field(known, "pos").to_numpy()] = np.frombuffer(
+                b"".join(pc.struct_field(known, "leaning").to_pylist()), dtype=np.uint8
+            ).reshape(-1, len(start))
+            # every rare token of these texts has its own row of emissions
+            own = emits[flat[rare]] * leans / totals[flat[rare]]
+            flat[rare] = len(emits) + np.arange(len(rare))
+            scores.append(HiddenMarkov(start, moves, np.concatenate([emits, own])).log10_likelihood(np.split(flat, ends[:-1])))
         return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
-    met = coded.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 0.5) - F.log10(F.lit(0.5))).alias("rare_gain")
+    met = coded.select("row", F.posexplode("rare").alias("pos", "word")).join(rare_words, "word").groupBy("row").agg(
+        F.count("*").alias("rare_known"),
+        F.sum(F.log10(F.col("count") + 0.5) - F.log10(F.lit(0.5))).alias("rare_gain"),
+        F.collect_list(F.struct("pos", "leaning")).alias("leanings"),
     )
     unseen_end = 0 if ends else 1
-    scored = coded.select("row", "doc_id", "learned", "n_tokens", "frequent", F.size("rare").alias("n_rare"), likelihood("symbols").alias("path"))
-    scored = scored.join(met, "row", "left").fillna(0, ["rare_known", "rare_gain"])
+    scored = coded.select("row", "doc_id", "learned", "n_tokens", "frequent", F.size("rare").alias("n_rare"), "symbols")
+    scored = scored.join(met, "row", "left").fillna(0, ["rare_known", "rare_gain"]).withColumn("path", likelihood("symbols", "leanings"))
     own = F.col("frequent") + F.col("n_rare") * F.log10(F.lit(0.5)) + F.col("rare_gain")
     every = float(np.log10(train_tokens + 0.5 * (kinds + 1)))
     return scored.select(

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm.hidden_markov import HiddenMarkov, language_scores
+from sensorlake.llm.hidden_markov import HiddenMarkov, language_scores, rare_word_leanings
 
 
 def small_model():
@@ -70,3 +70,30 @@ def test_scores(spark, frequent):
         gain += (r.score - r.base_score) * (i % 5 == 1)
     assert gain > 0
     assert language_scores(spark, docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_probabilities_of_all_words_add_up(spark):
+    """Within a rare symbol and state, the shares of all known words and of the unseen ones sum to one."""
+    rng = random.Random(12)
+    tongues = [[f"{t}{i}" for i in range(30)] for t in ("a", "ö")]
+    texts = [" ".join(rng.choices(rng.choice(tongues), k=20)) for _ in range(200)]
+    seen = sorted({w for t in texts for w in t.split()})
+    coded, model = coded_by_hand(spark, texts)
+    words, unseen, totals = rare_word_leanings(spark, coded, model)
+    found = {bytes(r.word).decode(): (r["count"], np.frombuffer(r.leaning, np.uint8)) for r in words.collect()}
+    counts = Counter(w for t in texts for w in t.split())
+    assert {w: c for w, (c, _) in found.items()} == counts and sorted(found) == seen
+    for symbol, of_symbol in enumerate(("a", "ö")):
+        parts = sum((c + 0.5) * leaning for w, (c, leaning) in found.items() if w[0] == of_symbol)
+        assert np.allclose((parts + 0.5 * unseen[symbol]) / totals[symbol], 1)
+    # the made-up model emits the first symbol mostly in state 0
+    assert found["a1"][1][0] > found["a1"][1][1] and found["ö1"][1][1] > found["ö1"][1][0]
+
+
+def coded_by_hand(spark, texts):
+    rows = []
+    for text in texts:
+        rare = [w.encode() for w in text.split()]
+        rows.append((np.array([*(0 if w.isascii() else 1 for w in rare), 2], "<u2").tobytes(), rare))
+    model = HiddenMarkov(np.array([0.5, 0.5]), np.array([[0.9, 0.1], [0.1, 0.9]]), np.array([[0.8, 0.1], [0.1, 0.8], [0.1, 0.1]]))
+    return spark.createDataFrame(rows, "symbols binary, rare array<binary>").repartition(3), model
