@@ -40,6 +40,8 @@ SIDE_NAMES = frozenset(
     "header login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar complementary contentinfo search widget".split()
 )
+#: Of these, names that inside an article stand for parts of it, like the heading in ``entry-header``.
+ARTICLE_NAMES = frozenset(("header", "search"))
 MAIN_ELEMENTS = frozenset(("article", "main"))
 #: Elements that end an open one of their own kind.
 CLOSES = {"p": ("p",), "li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
@@ -91,6 +93,8 @@ def pieces(page: str) -> Iterator[Piece]:
                     break
         names = set(re.split(r"[^a-z]+", " ".join(filter(None, sum(NAMES.findall(token["attrs"]), ()))).lower())) if "=" in token["attrs"] else set()
         _, side, main = state()
+        if main:
+            names -= ARTICLE_NAMES
         inner = (tag, side or (tag in SIDE_ELEMENTS and not (tag == "header" and main)) or bool(names & SIDE_NAMES and tag not in ("html", "body", *MAIN_ELEMENTS)), main or tag in MAIN_ELEMENTS)
         yield kind, tag, "", inner[1], inner[2]
         if tag not in VOID and not token["attrs"].endswith("/"):

@@ -43,6 +43,12 @@ def test_long_side_blocks_do_not_split_an_article(spark):
     assert found == f"{before.strip()}\n{after.strip()}"
 
 
+def test_headings_in_an_article_stay(spark):
+    weights = learn_weights(spark.createDataFrame([(page(i),) for i in range(20)], "html string"))
+    markup = "<div class='site-header'>Site</div><article><div class='entry-header'><h1>The title</h1></div><p>Some text to read</p><div class='comments'>No</div></article>"
+    assert main_text(markup, weights) == "The title\nSome text to read"
+
+
 def test_best_run_is_the_maximum():
     scores = [1.0, -3.0, 2.0, -1.0, 2.5, -0.5, 0.5, -9.0, 3.0]
     start, end = best_run(scores)
