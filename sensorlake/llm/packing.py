@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from sensorlake.session import stage
 
@@ -36,6 +37,8 @@ VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a process remembers at most.
 MOST_WORDS = 500_000
 PUNCTUATION = string.punctuation.encode()
+#: A made-up text with what vocabularies treat differently: case, runs of white space, digits, accents, signs.
+PROBE = "The cafés'  \n\tDon't  E-MAIL 12,5 x² (NAÏVE)... snake_case, a b\n 日本語。 end"
 ROUNDS = 6
 PRICE_STEPS = 5
 
@@ -51,18 +54,28 @@ BYTE_LETTERS = _byte_letters()
 
 
 class WordIds(dict):
-    """Token ids of lower-cased words, as little-endian unsigned 32-bit bytes.
+    """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
-    The vocabulary never joins characters across white space, nor letters with punctuation, so a
-    text's ids are its words' ids in order, and most words of a text have been met before.  Once
-    full, the table keeps the words it has, which include the frequent ones.
+    A vocabulary that ignores case and never joins characters across white space, nor letters with
+    punctuation, is asked word by word: a text's ids are its words' ids in order, and most words of
+    a text have been met before.  Once full, the table keeps the words it has, which include the
+    frequent ones.  Any other vocabulary gets whole texts.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.model._resize_cache(0)  # this table is the cache
+        self.by_word = isinstance(self.model, BPE) and self.tokenizer.normalizer is not None
+        if self.by_word:
+            self.by_word = self.text(PROBE.encode()) == self.whole(PROBE)
+        if self.by_word:
+            self.model._resize_cache(0)  # this table is the cache
+
+    def whole(self, text: str) -> bytes:
+        """The ids of a text as the tokenizer itself gives them."""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack_ids(f"<{len(ids)}I", *ids)
 
     def encode(self, word: bytes) -> bytes:
         """The ids of one word; letters go straight to the vocabulary's merges."""
@@ -86,6 +99,8 @@ class WordIds(dict):
         return found
 
     def text(self, text: bytes | None) -> bytes:
+        if not self.by_word:
+            return self.whole((text or b"").decode("utf-8", "replace"))
         words = (text or b"").lower().split()
         found = list(map(self.get, words))
         if None in found:

@@ -10,6 +10,8 @@ from zlib import crc32
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from sensorlake.llm.packing import END_ID, VOCABULARY, WordIds, configurations, pack
 
@@ -29,6 +31,24 @@ def test_word_by_word_equals_whole_texts(vocabulary):
         assert np.frombuffer(ids.text(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name, by_word", [(VOCABULARY, True), ("byte_bpe_50k.json", False)])
+def test_vocabularies_that_need_whole_texts_get_them(vocabulary, name, by_word):
+    """The second vocabulary tells upper case apart and keeps white space."""
+    path = os.path.join(os.path.dirname(vocabulary), name)
+    tokenizer, ids = Tokenizer.from_file(path), WordIds(path)
+    assert ids.by_word == by_word
+    for text in [*ODD, "Two  words\n here"]:
+        assert np.frombuffer(ids.text(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_any_model_and_no_normaliser(tmp_path):
+    """A made-up vocabulary of whole words."""
+    tokenizer = Tokenizer(WordLevel({"?": 0, "Big": 1, "big": 2}, unk_token="?"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    assert np.frombuffer(WordIds(str(tmp_path / "words.json")).text(b"big Big x"), "<u4").tolist() == [2, 1, 0]
+
+
 @pytest.mark.parametrize("pieces", [0, 1, 40, 3000, 60_000])
 def test_configurations_place_everything_in_few_sequences(pieces):
     rng = np.random.default_rng(pieces)
