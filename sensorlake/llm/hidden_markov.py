@@ -38,6 +38,9 @@ MOST_HELD = 400_000
 SEED = 5
 #: A rare word leans to the states of its own occurrences as if it had this many more, average ones.
 AVERAGE_OCCURRENCES = 2.0
+#: Expected occurrences of rare words are whole numbers of such parts, about as fine as a leaning: they
+#: take little room in a shuffle, and their sums are the same in whatever order tasks end.
+PARTS = 256
 END = b""
 
 
@@ -198,7 +201,7 @@ def fit(spark: SparkSession, coded: DataFrame, share: np.ndarray, states: int =
 
 
 def rare_word_states(spark: SparkSession, coded: DataFrame, model: HiddenMarkov) -> DataFrame:
-    """``word``, ``count`` and expected occurrences in each state (``k0``, ``k1``, ...) of all rare words.
+    """``word``, ``count`` and expected occurrences in each state (``k0``, ``k1``, ..., in ``PARTS``) of all rare words.
 
     ``coded`` has the texts' ``symbols`` and, in order, the words behind the rare ones (``rare``).
     """
@@ -219,10 +222,10 @@ def rare_word_states(spark: SparkSession, coded: DataFrame, model: HiddenMarkov)
             del waiting[: len(states)]
             at = met.indices.to_numpy()
             size, states = len(met.dictionary), states[: len(at)]  # the last stretch starts over to be full
-            sums = {name: np.bincount(at, states[:, k], minlength=size) for k, name in enumerate(names)}
+            sums = {name: np.rint(PARTS * np.bincount(at, states[:, k], minlength=size)).astype(np.int64) for k, name in enumerate(names)}
             yield pa.RecordBatch.from_pydict({"word": met.dictionary, "count": np.bincount(at, minlength=size), **sums})
 
-    found = coded.select("symbols", "rare").mapInArrow(expect, "word binary, count long, " + ", ".join(f"{k} double" for k in names))
+    found = coded.select("symbols", "rare").mapInArrow(expect, "word binary, count long, " + ", ".join(f"{k} long" for k in names))
     return found.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("count", *names)])
 
 
@@ -237,13 +240,13 @@ def rare_word_leanings(spark: SparkSession, coded: DataFrame, model: HiddenMarko
     words_ = stage(spark, rare_word_states(spark, coded, model).withColumn("symbol", F.when(is_ascii, 0).otherwise(1)), "rare-words")
     average = np.full((RARE_SYMBOLS, len(names)), 1.0)
     for row in words_.groupBy("symbol").agg(*[F.sum(k).alias(k) for k in names]).collect():
-        average[row["symbol"]] += [row[k] for k in names]
+        average[row["symbol"]] += [row[k] / PARTS for k in names]
     average /= average.sum(axis=1, keepdims=True)
     unseen = np.clip(np.round(255 * average), 1, 255)
 
     def leaning(k: int) -> Column:
         usual = F.when(F.col("symbol") == 0, float(average[0, k])).otherwise(float(average[1, k]))
-        share = (F.col(names[k]) + AVERAGE_OCCURRENCES * usual) / (F.col("count") + AVERAGE_OCCURRENCES)
+        share = (F.col(names[k]) / PARTS + AVERAGE_OCCURRENCES * usual) / (F.col("count") + AVERAGE_OCCURRENCES)
         return F.least(F.greatest(F.round(255 * share), F.lit(1)), F.lit(255)).cast("int").alias(names[k])
 
     leaning_words = words_.select("word", "count", "symbol", *[leaning(k) for k in range(len(names))])
