@@ -38,9 +38,10 @@ MOST_HELD = 400_000
 SEED = 5
 #: A rare word leans to the states of its own occurrences as if it had this many more, average ones.
 AVERAGE_OCCURRENCES = 2.0
-#: Expected occurrences of rare words are whole numbers of such parts, about as fine as a leaning: they
-#: take little room in a shuffle, and their sums are the same in whatever order tasks end.
-PARTS = 256
+#: Expected occurrences of rare words are whole numbers of such parts: they take little room in a shuffle,
+#: and their sums are the same in whatever order tasks end.  Beside the average occurrences above, half a
+#: part moves a leaning by less than one in a hundred.
+PARTS = 32
 END = b""
 
 
@@ -338,9 +339,8 @@ def language_scores(
             known = listed.flatten()
             first_rare = np.searchsorted(rare, np.concatenate(([0], ends[:-1])))
             of_text = np.repeat(first_rare, pc.fill_null(pc.list_value_length(listed), 0).to_numpy())
-            leans[of_text + pc.struct_field(known, "pos").to_numpy()] = np.frombuffer(
-                b"".join(pc.struct_field(known, "leaning").to_pylist()), dtype=np.uint8
-            ).reshape(-1, len(start))
+            known = np.frombuffer(b"".join(known.to_pylist()), dtype=[("pos", ">u4"), ("leaning", np.uint8, len(start))])
+            leans[of_text + known["pos"]] = known["leaning"]
             # every rare token of these texts has its own row of emissions
             own = emits[flat[rare]] * leans / totals[flat[rare]]
             flat[rare] = len(emits) + np.arange(len(rare))
@@ -348,13 +348,12 @@ def language_scores(
         return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     met = coded.select("row", F.posexplode("rare").alias("pos", "word")).join(rare_words, "word").groupBy("row").agg(
-        F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("count") + 0.5) - F.log10(F.lit(0.5))).alias("rare_gain"),
-        F.collect_list(F.struct("pos", "leaning")).alias("leanings"),
+        F.collect_list(F.concat(F.unhex(F.lpad(F.hex("pos"), 8, "0")), "leaning")).alias("leanings"),
     )
     unseen_end = 0 if ends else 1
     scored = coded.select("row", "doc_id", "learned", "n_tokens", "frequent", F.size("rare").alias("n_rare"), "symbols")
-    scored = scored.join(met, "row", "left").fillna(0, ["rare_known", "rare_gain"]).withColumn("path", likelihood("symbols", "leanings"))
+    scored = scored.join(met, "row", "left").fillna(0, ["rare_gain"]).withColumn("rare_known", F.coalesce(F.array_size("leanings"), F.lit(0))).withColumn("path", likelihood("symbols", "leanings"))
     own = F.col("frequent") + F.col("n_rare") * F.log10(F.lit(0.5)) + F.col("rare_gain")
     every = float(np.log10(train_tokens + 0.5 * (kinds + 1)))
     return scored.select(
