@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from sensorlake.functions import parsing
 from sensorlake.operators import faults, raw, silver
 from sensorlake.plans.layers import Layers
 from tests import brute
@@ -57,3 +59,19 @@ def test_faults_take_ids_of_any_length(spark):
 def test_each_line_is_parsed_once(spark, small_dir):
     plan = Layers(spark, small_dir).filtered._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"from_json\(", plan)) == 1
+
+
+def test_plain_lines_need_no_second_parse(spark):
+    texts = {'{"a":1}': True, '{"a":{"b":1}}': True, '{"a":"}"}': True, '{"a":1} {}': False, '{"a":1},0]}': False}
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = frame.select("text", parsing.ends_with_first_value(F.col("text")), parsing.is_respelled(F.col("text"))).collect()
+    assert {r[0]: r[1] for r in found} == texts and not any(r[2] for r in found)
+
+
+def test_times_of_raw_validation(spark):
+    times = {
+        "2026-03-03T03:21:35": True, "2026-3-3T3:1:5": True, "2024-02-29T00:00:00": True, "2026-02-29T00:00:00": False, "0000-01-01T00:00:00": False,
+        "2026-02-28T24:00:00": False, "2026-02-28T23:60:00": False, "2026-13-1T0:0:0": False, "2026-03-03T03:21:35Z": False, "": False,
+    }
+    found = spark.createDataFrame([(t,) for t in times], "t string").select("t", parsing.raw_timestamp_ok(F.col("t"))).collect()
+    assert dict(map(tuple, found)) == times
