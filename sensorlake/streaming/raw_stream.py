@@ -2,11 +2,12 @@
 
 Each non-blank line is charged to the first raw rule it fails, exactly as the batch
 validator does, with the duplicate rule judged against every earlier line of the
-stream (``state.mark_duplicate_claims``).  Every micro-batch writes, under its own
-``batch_id`` partition so a replayed batch overwrites rather than adds:
+stream.  Every micro-batch writes, under its own folder or ``batch_id`` partition so a
+replayed batch overwrites rather than adds:
 
 * ``valid/``       lines passing every rule, as JSON lines ``{arrival_seq, text}``
 * ``quarantine/``  parsed lines failing a rule, as JSON lines ``{arrival_seq, text, reason}``
+* ``claims/``      the first line of the micro-batch that claims each event id
 * ``counters/``    the eight counters of the micro-batch alone
 * ``report/``      the running report after the micro-batch (sum of counters so far)
 
@@ -22,8 +23,9 @@ from pyspark.sql.utils import AnalysisException
 
 from sensorlake.operators import raw
 from sensorlake.rules import REPORT_COLUMNS
+from sensorlake.session import stage
+from sensorlake.sources.folders import finished, read_folders
 from sensorlake.streaming.sources import start
-from sensorlake.streaming.state import mark_duplicate_claims
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("arrival_seq", T.LongType()),
@@ -34,30 +36,12 @@ VALID_SCHEMA = T.StructType([
     T.StructField("arrival_seq", T.LongType()),
     T.StructField("text", T.StringType()),
 ])
+CLAIMS_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("first_seq", T.LongType())])
 COUNTER_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType()) for c in REPORT_COLUMNS] + [T.StructField("batch_id", T.LongType())]
 )
 
 
-def _missing(c):
-    return c.isNull() | (c == "")
-
-
-def classified_stream(lines: DataFrame) -> DataFrame:
-    """Every non-blank streamed line: ``arrival_seq, event_id, text, reason`` (null = valid)."""
-    decoded = raw.decode(raw.line_scan(lines), keep_text=True)
-    claims_id = ~F.col("json_error") & ~_missing(F.col("event_id")) & ~_missing(F.col("device_id"))
-    # The reason a line would get if it were not a duplicate; only lines claiming an id can be one.
-    pre = decoded.withColumn("_dup", F.lit(False)).select(
-        "arrival_seq", "event_id", "text", raw.reason_column().alias("_reason"), claims_id.alias("claims_id"),
-    )
-    judged = mark_duplicate_claims(pre, F.col("claims_id"))
-    return judged.select(
-        "arrival_seq", "event_id", "text",
-        F.when(F.col("is_duplicate"), F.lit("duplicates")).otherwise(F.col("_reason")).alias("reason"),
-    )
-
-
 def _write_batch_part(df: DataFrame, path: str, batch_id: int, fmt: str) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -71,14 +55,14 @@ def _counters(batch: DataFrame) -> DataFrame:
 
 
 class RawValidationSink:
-    """``foreachBatch`` writer for the classified stream."""
+    """``foreachBatch`` writer for a stream of raw lines."""
 
     def __init__(self, out_dir: str):
         self.out_dir = out_dir.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = self._classified(batch, batch_id).persist()
         try:
             _write_batch_part(
                 batch.where(F.col("reason").isNull()).select("arrival_seq", "text"),
@@ -95,11 +79,18 @@ class RawValidationSink:
         so_far = read_counters(spark, self.out_dir).where(F.col("batch_id") <= batch_id)
         _write_batch_part(_sum_counters(so_far), f"{self.out_dir}/report", batch_id, "parquet")
 
+    def _classified(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Every non-blank line with its ``reason``, after storing which event ids the lines claim."""
+        spark, claims = lines.sparkSession, f"{self.out_dir}/claims"
+        decoded = stage(spark, raw.decode(raw.line_scan(lines), keep_text=True), "raw-lines")
+        raw.first_claims(decoded).write.mode("overwrite").parquet(f"{claims}/batch={batch_id}")
+        before = [b for b in finished(spark, claims, "batch") if int(b) < batch_id]
+        return raw.classify(decoded, read_folders(spark, claims, "batch", before, CLAIMS_SCHEMA)).select("arrival_seq", "text", "reason")
+
 
 def start_raw_validation(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Start the streaming raw validator; returns the ``StreamingQuery``."""
-    writer = classified_stream(lines).writeStream.outputMode("append").foreachBatch(RawValidationSink(out_dir))
-    return start(writer, checkpoint, trigger)
+    return start(lines.writeStream.foreachBatch(RawValidationSink(out_dir)), checkpoint, trigger)
 
 
 def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:

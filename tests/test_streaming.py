@@ -147,3 +147,11 @@ def test_alerts_once_per_flagged_reading(spark, landed, streamed_silver):
     assert got["e6"] == (["high_temp"], 1)
     assert got["e7"] == (["low_temp"], 1)
     assert "e1" not in got
+
+
+def test_raw_lines_of_a_repeated_micro_batch_count_once(spark):
+    out = run_dir(spark, "raw-again")
+    write = raw_stream.RawValidationSink(out)
+    for batch_id in (0, 1, 1, 2, 0, 2):
+        write(spark.createDataFrame(FILES[batch_id], "arrival_seq long, line string"), batch_id)
+    assert raw_stream.read_report(spark, out).collect()[0].asDict() == brute.report(brute.classify(_scanned()))
