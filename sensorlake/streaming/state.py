@@ -1,87 +1,30 @@
-"""Per-event-id state that outlives micro-batches.
+"""Per-event-id state that outlives micro-batches: the first valid reading of every event id.
 
-Both rules here are "earliest arrival wins": the first line that claims an event id,
-and the first valid reading of an event id.  Spark's built-in streaming deduplication
-keeps whichever copy it meets first inside a micro-batch, which is not necessarily the
-earliest-arriving one, so these rules are grouped-state operators
-(``applyInPandasWithState``) keyed by event id.  Each call sees the copies of one id in
-the current micro-batch and the state left by earlier ones; the state is one number
-(the arrival_seq of the winner), kept in Spark's checkpointed state store.
+Spark's streaming deduplication remembers the ids of earlier micro-batches, but inside one it keeps
+whichever copy it meets first, which is not necessarily the one that arrived first.  So the copies in
+a micro-batch are first reduced to the earliest.  That works on groups of many ids, column by column;
+the state, one entry per id, stays in Spark's own checkpointed store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-FIRST_SEQ_STATE = T.StructType([T.StructField("first_seq", T.LongType())])
+GROUPS = 512
 
 
-def _later_claims_marker():
-    """The grouped-state function for duplicate claims.
+def _earliest_per_id():
+    """The function that reduces a group, built here so that Spark ships it by value: executors need pyarrow, not this package."""
 
-    Built inside a factory, so Spark ships it to Python workers by value: executors
-    need pandas, not this package, on their path.
-    """
-
-    def mark(key, pdfs, state):
-        import pandas as pd
-
-        parts = list(pdfs)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        rows = rows.drop(columns=["_claims", "_key"])
-        if not key[0]:
-            # A line that claims no id: never a duplicate, and it leaves no state.
-            rows["is_duplicate"] = False
-            yield rows
-            return
-        if state.exists:
-            first = state.get[0]
-        else:
-            first = int(rows["arrival_seq"].min())
-            state.update((first,))
-        rows["is_duplicate"] = rows["arrival_seq"] > first
-        yield rows
-
-    return mark
-
-
-def mark_duplicate_claims(lines: DataFrame, claims: Column) -> DataFrame:
-    """Add ``is_duplicate`` to every line.
-
-    A line that claims an event id (``claims`` is true) is a duplicate when an earlier
-    line of the stream, in this micro-batch or any before it, claimed the same id.
-    Every line goes through the one grouped-state operator, so the stream is read and
-    decoded once: claiming lines are grouped by their id, the others each by their own
-    ``arrival_seq`` and never touch state.
-    """
-    schema = T.StructType(lines.schema.fields + [T.StructField("is_duplicate", T.BooleanType(), False)])
-    keyed = lines.withColumns({
-        "_claims": claims,
-        "_key": F.when(claims, F.col("event_id")).otherwise(F.col("arrival_seq").cast("string")),
-    })
-    return keyed.groupBy("_claims", "_key").applyInPandasWithState(
-        _later_claims_marker(), schema, FIRST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout,
-    )
-
-
-def _first_valid_emitter():
-    """The grouped-state function for first valid rows (shipped by value, as above)."""
-
-    def emit(key, pdfs, state):
-        import pandas as pd
+    def earliest(rows):
+        import numpy as np
 
-        if state.exists:
-            return
-        parts = list(pdfs)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        first = rows.loc[[rows["arrival_seq"].idxmin()]]
-        state.update((int(first["arrival_seq"].iloc[0]),))
-        yield first
+        rows = rows.sort_by("arrival_seq")
+        places = rows.select(["event_id"]).append_column("place", [np.arange(rows.num_rows)])
+        return rows.take(places.group_by("event_id").aggregate([("place", "min")])["place_min"])
 
-    return emit
+    return earliest
 
 
 def first_valid_rows(valid: DataFrame) -> DataFrame:
@@ -90,6 +33,5 @@ def first_valid_rows(valid: DataFrame) -> DataFrame:
     A row is emitted in the micro-batch where its id first shows up valid; later copies
     of an emitted id are dropped however they differ.
     """
-    return valid.groupBy("event_id").applyInPandasWithState(
-        _first_valid_emitter(), valid.schema, FIRST_SEQ_STATE, "append", GroupStateTimeout.NoTimeout,
-    )
+    group = F.pmod(F.xxhash64("event_id"), F.lit(GROUPS))
+    return valid.groupBy(group).applyInArrow(_earliest_per_id(), valid.schema).dropDuplicates(["event_id"])

@@ -149,6 +149,11 @@ def test_alerts_once_per_flagged_reading(spark, landed, streamed_silver):
     assert "e1" not in got
 
 
+def test_no_python_call_per_event_id(spark, landed):
+    rows = silver_stream.silver_rows(landing_stream(spark, f"{landed}/landing", 1))
+    assert "WithState" not in rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_raw_lines_of_a_repeated_micro_batch_count_once(spark):
     out = run_dir(spark, "raw-again")
     write = raw_stream.RawValidationSink(out)
