@@ -161,3 +161,12 @@ def test_date_range_reads_only_partitions_in_range(spark, small_dir, full_silver
     want = [r for r in full_silver if "2026-03-10" <= str(r[2].date()) <= "2026-03-12"]
     assert rows_of(got, 1) == want
     assert q.silver_date_range(spark, small_dir, "2030-01-01", "2030-01-02").count() == 0
+
+
+def test_bronze_takes_less_room_than_its_text(spark, small_dir):
+    loc = pipeline.Locations(run_dir(spark, "bronze_size"))
+    feed = Layers(spark, small_dir).feed
+    pipeline.land(feed, loc)
+    files = spark.read.text(loc.bronze).select("_metadata.file_path", "_metadata.file_size").distinct()
+    text = feed.selectExpr("sum(octet_length(line))").first()[0]
+    assert files.selectExpr("sum(file_size)").first()[0] < text / 2
