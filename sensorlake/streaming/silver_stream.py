@@ -25,6 +25,7 @@ from sensorlake.streaming.state import first_valid_rows
 
 STREAM_SILVER_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("arrival_seq", T.LongType())])
 STREAM_SILVER_COLUMNS = (*SILVER_COLUMNS, "arrival_seq")
+FILES_PER_DAY = 8
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -42,9 +43,13 @@ def silver_rows(lines: DataFrame) -> DataFrame:
 
 
 def start_silver(lines: DataFrame, silver_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start Bronze-to-Silver; Silver is appended under ``silver_path`` by event date."""
+    """Start Bronze-to-Silver; Silver is appended under ``silver_path`` by event date.
+
+    Each day's rows of a micro-batch go to at most ``FILES_PER_DAY`` tasks, which write one file each.
+    """
+    spread = F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DAY))
     writer = (
-        silver_rows(lines).writeStream.outputMode("append").format("parquet")
+        silver_rows(lines).repartition("year", "month", "day", spread).writeStream.outputMode("append").format("parquet")
         .option("path", silver_path).partitionBy("year", "month", "day")
     )
     return start(writer, checkpoint, trigger)

@@ -160,3 +160,19 @@ def test_raw_lines_of_a_repeated_micro_batch_count_once(spark):
     for batch_id in (0, 1, 1, 2, 0, 2):
         write(spark.createDataFrame(FILES[batch_id], "arrival_seq long, line string"), batch_id)
     assert raw_stream.read_report(spark, out).collect()[0].asDict() == brute.report(brute.classify(_scanned()))
+
+
+def test_silver_writes_few_files_per_day(spark):
+    """However many partitions a shuffle has, a micro-batch adds only a few files to a day."""
+    work = run_dir(spark, "few-files").removeprefix("file:")
+    _land(f"{work}/landing", [[(i, _reading(f"e{i}")) for i in range(400)]])  # made-up readings of one day
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 24)
+    try:
+        lines = landing_stream(spark, f"{work}/landing")
+        silver_stream.start_silver(lines, f"{work}/silver", f"{work}/cp").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    written = silver_stream.read_silver(spark, f"{work}/silver")
+    assert written.count() == 400
+    assert len(written.inputFiles()) <= silver_stream.FILES_PER_DAY
