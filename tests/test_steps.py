@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import queries as q
-from sensorlake.operators import gold, silver
+from sensorlake.operators import gold, raw, silver
 from sensorlake.plans import arrivals, pipeline, refresh
 from sensorlake.plans.layers import Layers, StagedLayers
 from sensorlake.rules import GOLD_SCHEMA
@@ -170,3 +170,8 @@ def test_bronze_takes_less_room_than_its_text(spark, small_dir):
     files = spark.read.text(loc.bronze).select("_metadata.file_path", "_metadata.file_size").distinct()
     text = feed.selectExpr("sum(octet_length(line))").first()[0]
     assert files.selectExpr("sum(file_size)").first()[0] < text / 2
+
+
+def test_filters_on_the_reason_do_not_repeat_the_rules(spark, small_dir):
+    plan = raw.quarantine_records(Layers(spark, small_dir).classified)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("THEN missing_mandatory") == 1
