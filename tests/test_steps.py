@@ -175,3 +175,11 @@ def test_bronze_takes_less_room_than_its_text(spark, small_dir):
 def test_filters_on_the_reason_do_not_repeat_the_rules(spark, small_dir):
     plan = raw.quarantine_records(Layers(spark, small_dir).classified)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("THEN missing_mandatory") == 1
+
+
+def test_bronze_files_are_short_enough_to_share_a_day_among_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_PER_FILE", 20)
+    path = run_dir(spark, "short-files")
+    landing.land_bronze(Layers(spark, small_dir).feed, path)
+    lines = spark.read.option("lineSep", "\n").text(path).groupBy(F.input_file_name()).count()
+    assert lines.agg(F.max("count")).first()[0] == 20
