@@ -23,11 +23,30 @@ LINES = [
     '{}', '{"diag":[' + '"x",' * 5000 + '1.50],"co2":0.0001}', '{"diag":"' + "y\\\\" * 20000 + '","co2":2.50}',
 ]
 
+# Flat objects without escapes, keys in any order; and lines that only look like them.
+PLAIN = [
+    '{"event_id":"e1","device_id":"d","timestamp":"2026-03-03T03:21:35","temperature":18.50,"humidity":1E2,"co2":-0,"battery":9,"status":"OK"}',
+    ' { "status" : "null" ,\t"extra": -1.5e-3, "battery" :null, "co2": true,"event_id": "","é, {:}": "[}" } '.strip(),
+    '{"co2":5,"co2":"x","battery":"7","battery":null,"humidity":"a","humidity":1.10}', '{"_corrupt":1,"temperature":"é😀\x7f$1"}',
+]
+NOT_PLAIN = [
+    '{"co2":05}', '{"co2":1.}', '{"co2":.5}', '{"co2":+5}', '{"co2":5,}', '{"co2":5 "battery":1}', '{"co2":nullx}', '{"co2":NaN}', '{,"co2":5}',
+    '{"co2":"a\x01b"}', '{"a\tb":1}', '{"co2":5}}', '{"co2":5}{"co2":6}', '{"co2"}', '{"co2":}', "{'co2':5}", '{co2:5}', '{"co2":"a\\nb"}',
+    '{"co2":[1]}', "\x01{}", "\x01", '{"co2":1' + "0" * 150 + "}", '{"co2":5\xa0}', '{"co2":5}x', '{"co2":- 5}', '{"co2":True}',
+]
+
+
+def test_plain_lines_need_no_parser(spark):
+    frame = spark.createDataFrame([(t,) for t in PLAIN + NOT_PLAIN], "text string")
+    found = frame.select("text", F.coalesce(parsing.plain_values(F.col("text"))[0] == "", F.lit(False))).collect()
+    assert dict(map(tuple, found)) == dict.fromkeys(PLAIN, True) | dict.fromkeys(NOT_PLAIN, False)
+
 
-def test_lines_decode_as_written(spark):
-    frame = spark.createDataFrame(list(enumerate(LINES)), "arrival_seq long, text string")
+@pytest.mark.parametrize("lines", [LINES, PLAIN, NOT_PLAIN])
+def test_lines_decode_as_written(spark, lines):
+    frame = spark.createDataFrame(list(enumerate(lines)), "arrival_seq long, text string")
     for row in raw.decode(frame).collect():
-        expected = brute.decode(LINES[row.arrival_seq])
+        expected = brute.decode(lines[row.arrival_seq])
         assert row.json_error == (expected is None)
         assert {f: row[f] for f in brute.FIELDS} == (expected or dict.fromkeys(brute.FIELDS))
 
