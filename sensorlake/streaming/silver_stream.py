@@ -20,12 +20,13 @@ from sensorlake.functions.flags import flag_kinds, flag_sum
 from sensorlake.operators import raw, silver
 from sensorlake.rules import SILVER_COLUMNS, SILVER_SCHEMA
 from sensorlake.session import pin_utc
-from sensorlake.streaming.sources import start
+from sensorlake.streaming.sources import start, state_partitions
 from sensorlake.streaming.state import first_valid_rows
 
 STREAM_SILVER_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("arrival_seq", T.LongType())])
 STREAM_SILVER_COLUMNS = (*SILVER_COLUMNS, "arrival_seq")
 FILES_PER_DAY = 8
+LEAST_STATE_PARTITIONS = 32  # cores may join later, the number of partitions stays
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -46,13 +47,16 @@ def start_silver(lines: DataFrame, silver_path: str, checkpoint: str, trigger: d
     """Start Bronze-to-Silver; Silver is appended under ``silver_path`` by event date.
 
     Each day's rows of a micro-batch go to at most ``FILES_PER_DAY`` tasks, which write one file each.
+    The ids are kept in two state partitions per core.
     """
+    spark = lines.sparkSession
     spread = F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DAY))
     writer = (
         silver_rows(lines).repartition("year", "month", "day", spread).writeStream.outputMode("append").format("parquet")
         .option("path", silver_path).partitionBy("year", "month", "day")
     )
-    return start(writer, checkpoint, trigger)
+    with state_partitions(spark, max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)):
+        return start(writer, checkpoint, trigger)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:

@@ -8,6 +8,9 @@ order; ``files_per_trigger`` bounds the work of one micro-batch.  Rows carry the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,6 +34,22 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams first started inside keep their state in at most ``most`` partitions, for good.
+
+    Every micro-batch stores a new version of each state partition, however little changed in it, so
+    with the session's number of shuffle partitions small micro-batches mostly wait for those files.
+    """
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def start(writer, checkpoint: str, trigger: dict | None):
     """Start a configured ``DataStreamWriter`` with its checkpoint and trigger.
 

@@ -176,3 +176,25 @@ def test_silver_writes_few_files_per_day(spark):
     written = silver_stream.read_silver(spark, f"{work}/silver")
     assert written.count() == 400
     assert len(written.inputFiles()) <= silver_stream.FILES_PER_DAY
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session whose shuffles have far more partitions than a small stream needs."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    yield 60
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "60"  # starting a stream leaves the session as it was
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def _state_partitions(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/state/0"))
+
+
+def test_silver_keeps_its_ids_in_few_state_partitions(spark, landed, many_partitions):
+    work = run_dir(spark, "silver-state").removeprefix("file:")
+    lines = landing_stream(spark, f"{landed}/landing", len(FILES))
+    silver_stream.start_silver(lines, f"{work}/silver", f"{work}/cp").awaitTermination()
+    most = max(silver_stream.LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    assert _state_partitions(f"{work}/cp") <= most < many_partitions
