@@ -2,9 +2,9 @@
 
 ``start_hourly_gold`` keeps every hour open: a streaming aggregation on the hour label
 holds each hour's running counts, sums, minima and maxima in the state store, and each
-micro-batch rewrites just the Gold rows of the hours it changed (one partition per
-hour, replaced with dynamic partition overwrite, so a replayed micro-batch writes the
-same rows again).  State is one small row per hour, however many readings arrive.
+micro-batch stores new Gold rows for just the hours it changed, in a folder of its own
+that a replayed micro-batch replaces.  An hour's row in the newest folder is the current
+one.  State is one small row per hour, however many readings arrive.
 
 ``start_watermarked_gold`` trades late readings for bounded state: with an event-time
 watermark of ``lateness``, an hour is written once, final, when the watermark passes
@@ -15,11 +15,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions.flags import flag_columns, hour_label
 from sensorlake.operators.gold import _hourly_aggs
 from sensorlake.rules import FLAG_NAMES, GOLD_COLUMNS, GOLD_SCHEMA
-from sensorlake.streaming.sources import start
+from sensorlake.sources.folders import finished, read_folders
+from sensorlake.streaming.sources import start, state_partitions
+
+HOUR_PARTITIONS = 8  # for state of one row per hour
+LOG_SCHEMA = T.StructType(GOLD_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
 def _flagged(silver_stream: DataFrame, *keys) -> DataFrame:
@@ -40,26 +45,26 @@ def hourly_updates(silver_stream: DataFrame) -> DataFrame:
 
 
 class GoldHourWriter:
-    """``foreachBatch`` writer replacing the Gold rows of the hours changed in a micro-batch."""
+    """``foreachBatch`` writer storing the new Gold rows of the hours changed in a micro-batch."""
 
     def __init__(self, gold_path: str):
         self.gold_path = gold_path
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        (
-            changed.select(*GOLD_COLUMNS)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_hour").parquet(self.gold_path)
-        )
+        changed.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(f"{self.gold_path}/batch={batch_id}")
 
 
 def start_hourly_gold(silver_stream: DataFrame, gold_path: str, checkpoint: str, trigger: dict | None = None):
     writer = hourly_updates(silver_stream).writeStream.outputMode("update").foreachBatch(GoldHourWriter(gold_path))
-    return start(writer, checkpoint, trigger)
+    with state_partitions(silver_stream.sparkSession, HOUR_PARTITIONS):
+        return start(writer, checkpoint, trigger)
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    return spark.read.schema(GOLD_SCHEMA).parquet(gold_path).select(*GOLD_COLUMNS)
+    """Current Gold: each hour's row from the newest micro-batch that changed it."""
+    log = read_folders(spark, gold_path, "batch", finished(spark, gold_path, "batch"), LOG_SCHEMA)
+    newest = F.max_by(F.struct(*GOLD_COLUMNS), "batch")
+    return log.groupBy("date_hour").agg(newest.alias("hour")).select("hour.*")
 
 
 def watermarked_hours(silver_stream: DataFrame, lateness: str) -> DataFrame:

@@ -198,3 +198,16 @@ def test_silver_keeps_its_ids_in_few_state_partitions(spark, landed, many_partit
     silver_stream.start_silver(lines, f"{work}/silver", f"{work}/cp").awaitTermination()
     most = max(silver_stream.LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
     assert _state_partitions(f"{work}/cp") <= most < many_partitions
+
+
+def test_hourly_gold_writes_fewer_files_than_hours(spark, many_partitions):
+    work = run_dir(spark, "gold-files").removeprefix("file:")
+    hours = [f"2026-03-{day:02d}T{hour:02d}:00:00" for day in (1, 2) for hour in range(24)]
+    _land(f"{work}/landing", [[(i, _reading(f"e{i}", ts=ts)) for i, ts in enumerate(hours)]])  # made-up readings
+    rows = silver_stream.silver_rows(landing_stream(spark, f"{work}/landing"))
+    rows.writeStream.format("parquet").option("path", f"{work}/silver").option("checkpointLocation", f"{work}/cp").trigger(
+        availableNow=True).start().awaitTermination()
+    source = silver_stream.silver_source(spark, f"{work}/silver")
+    gold_stream.start_hourly_gold(source, f"{work}/gold", f"{work}/cp_gold").awaitTermination()
+    assert gold_stream.read_gold(spark, f"{work}/gold").count() == len(hours)
+    assert len(spark.read.parquet(f"{work}/gold").inputFiles()) <= gold_stream.HOUR_PARTITIONS
