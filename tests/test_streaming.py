@@ -200,6 +200,13 @@ def test_silver_keeps_its_ids_in_few_state_partitions(spark, landed, many_partit
     assert _state_partitions(f"{work}/cp") <= most < many_partitions
 
 
+def test_watermarked_gold_has_few_state_partitions(spark, streamed_silver, many_partitions):
+    work = run_dir(spark, "gold-state").removeprefix("file:")
+    source = silver_stream.silver_source(spark, streamed_silver)
+    gold_stream.start_watermarked_gold(source, f"{work}/gold", f"{work}/cp").awaitTermination()
+    assert _state_partitions(f"{work}/cp") <= gold_stream.HOUR_PARTITIONS
+
+
 def test_hourly_gold_writes_fewer_files_than_hours(spark, many_partitions):
     work = run_dir(spark, "gold-files").removeprefix("file:")
     hours = [f"2026-03-{day:02d}T{hour:02d}:00:00" for day in (1, 2) for hour in range(24)]
