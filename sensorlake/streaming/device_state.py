@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from sensorlake.streaming.sources import start
+from sensorlake.streaming.sources import start, state_partitions
+
+DEVICE_PARTITIONS = 32  # for state of one row per device
 
 STATE_COLUMNS = (
     "device_id", "readings", "last_event_id", "last_timestamp", "last_temperature", "last_co2", "last_battery",
@@ -63,7 +65,8 @@ class DeviceLogWriter:
 
 def start_device_state(silver_stream: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None):
     writer = device_updates(silver_stream).writeStream.outputMode("update").foreachBatch(DeviceLogWriter(log_path))
-    return start(writer, checkpoint, trigger)
+    with state_partitions(silver_stream.sparkSession, DEVICE_PARTITIONS):
+        return start(writer, checkpoint, trigger)
 
 
 def read_device_state(spark: SparkSession, log_path: str) -> DataFrame:

@@ -200,6 +200,12 @@ def test_silver_keeps_its_ids_in_few_state_partitions(spark, landed, many_partit
     assert _state_partitions(f"{work}/cp") <= most < many_partitions
 
 
+def test_device_state_has_few_partitions(spark, streamed_silver, many_partitions):
+    work = run_dir(spark, "device-state").removeprefix("file:")
+    device_state.start_device_state(silver_stream.silver_source(spark, streamed_silver), f"{work}/log", f"{work}/cp").awaitTermination()
+    assert _state_partitions(f"{work}/cp") <= device_state.DEVICE_PARTITIONS
+
+
 def test_watermarked_gold_has_few_state_partitions(spark, streamed_silver, many_partitions):
     work = run_dir(spark, "gold-state").removeprefix("file:")
     source = silver_stream.silver_source(spark, streamed_silver)
