@@ -62,20 +62,18 @@ class RawValidationSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = self._classified(batch, batch_id).persist()
-        try:
-            _write_batch_part(
-                batch.where(F.col("reason").isNull()).select("arrival_seq", "text"),
-                f"{self.out_dir}/valid", batch_id, "json",
-            )
-            _write_batch_part(
-                batch.where(F.col("reason").isNotNull() & (F.col("reason") != "json_errors"))
-                .select("arrival_seq", "text", "reason"),
-                f"{self.out_dir}/quarantine", batch_id, "json",
-            )
-            _write_batch_part(_counters(batch), f"{self.out_dir}/counters", batch_id, "parquet")
-        finally:
-            batch.unpersist()
+        # Staged, not cached: a cached join keeps every shuffle partition, and each would become a file of each output.
+        batch = stage(spark, self._classified(batch, batch_id), "raw-classified")
+        _write_batch_part(
+            batch.where(F.col("reason").isNull()).select("arrival_seq", "text"),
+            f"{self.out_dir}/valid", batch_id, "json",
+        )
+        _write_batch_part(
+            batch.where(F.col("reason").isNotNull() & (F.col("reason") != "json_errors"))
+            .select("arrival_seq", "text", "reason"),
+            f"{self.out_dir}/quarantine", batch_id, "json",
+        )
+        _write_batch_part(_counters(batch), f"{self.out_dir}/counters", batch_id, "parquet")
         so_far = read_counters(spark, self.out_dir).where(F.col("batch_id") <= batch_id)
         _write_batch_part(_sum_counters(so_far), f"{self.out_dir}/report", batch_id, "parquet")
 

@@ -188,6 +188,16 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+@pytest.fixture
+def unbroadcast(spark):
+    """Joins shuffle both sides, as with more ids than one machine should hold."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    yield
+    spark.conf.set(name, usual)
+
+
 def _state_partitions(checkpoint):
     return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/state/0"))
 
@@ -224,3 +234,14 @@ def test_hourly_gold_writes_fewer_files_than_hours(spark, many_partitions):
     gold_stream.start_hourly_gold(source, f"{work}/gold", f"{work}/cp_gold").awaitTermination()
     assert gold_stream.read_gold(spark, f"{work}/gold").count() == len(hours)
     assert len(spark.read.parquet(f"{work}/gold").inputFiles()) <= gold_stream.HOUR_PARTITIONS
+
+
+def test_raw_outputs_have_fewer_files_than_shuffle_partitions(spark, many_partitions, unbroadcast):
+    out = run_dir(spark, "raw-files")
+    write = raw_stream.RawValidationSink(out)
+    for batch_id in (0, 1):  # made-up readings
+        rows = [(i, _reading(f"e{i}")) for i in range(400 * batch_id, 400 * batch_id + 400)]
+        write(spark.createDataFrame(rows, "arrival_seq long, line string"), batch_id)
+    valid = raw_stream.read_valid(spark, out)
+    assert valid.count() == 800
+    assert len(valid.inputFiles()) < many_partitions
