@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from sensorlake.session import run_dir
+from sensorlake.sources.folders import read_folders
 from sensorlake.streaming import lateness
 
 
@@ -43,3 +44,10 @@ def test_report(spark, cuts):
         begin = end
     found = [tuple(r) for r in lateness.late_reading_report(spark, path).collect()]
     assert len(found) == len(set(found)) and set(found) == expected(rows)
+
+
+def test_no_folders_are_known_to_be_empty(spark):
+    """Joins with the marks of no earlier micro-batch need no task."""
+    none = read_folders(spark, "unused", "batch", [], lateness.COUNTS_SCHEMA)
+    assert none.schema == lateness.COUNTS_SCHEMA
+    assert none._jdf.queryExecution().optimizedPlan().toString().startswith("LocalRelation <empty>")
