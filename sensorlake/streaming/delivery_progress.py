@@ -3,7 +3,8 @@
 Each micro-batch stores, in folders of its own that a repeated micro-batch replaces, the first
 arrivals of its event ids (``plans.arrivals``) and per delivery the lines seen and found valid.  A
 line that claims an id is a duplicate if an earlier line, of this micro-batch or of one before,
-claimed it.  All of it is joins and aggregates; no state is kept outside these tables.
+claimed it; the stored first arrivals tell both.  All of it is joins and aggregates; no state is kept
+outside these tables.
 """
 
 from __future__ import annotations
@@ -27,6 +28,22 @@ PROGRESS_SCHEMA = T.StructType([
 CARRIED = ("delivery_id",)
 
 
+def _claims(spark: SparkSession, ids: str, loads: list[str]) -> DataFrame:
+    stored = arrivals.read_loads(spark, ids, loads).where("raw_arrival_seq IS NOT NULL")
+    return stored.select("event_id", F.col("raw_arrival_seq").alias("arrival_seq"))
+
+
+def valid_lines(decoded: DataFrame, own: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``delivery_id`` of each valid line: sound, and the first to claim its id.
+
+    ``own`` holds the first claims of these lines, ``earlier`` those of the lines before.  Lines are
+    judged where they lie, so only their ids and places are shuffled.
+    """
+    new = own.join(earlier, "event_id", "left_anti")
+    sound = raw.sound_lines(decoded).select("event_id", "arrival_seq", *CARRIED)
+    return sound.join(new, ["event_id", "arrival_seq"], "left_semi").select(*CARRIED)
+
+
 class ProgressWriter:
     """``foreachBatch`` writer for lines with their ``delivery_id``."""
 
@@ -38,8 +55,7 @@ class ProgressWriter:
         decoded = stage(spark, raw.decode(raw.line_scan(batch, carry=CARRIED), carry=CARRIED), "progress")
         arrivals.add_load(silver.typed(decoded), ids, str(batch_id))
         earlier = [load for load in finished(spark, ids, "load") if int(load) < batch_id]
-        claimed = arrivals.read_loads(spark, ids, earlier).where("raw_arrival_seq IS NOT NULL").select("event_id")
-        valid = raw.classify(decoded).where("reason IS NULL").join(claimed, "event_id", "left_anti")
+        valid = valid_lines(decoded, _claims(spark, ids, [str(batch_id)]), _claims(spark, ids, earlier))
         lines = batch.select("delivery_id", F.lit(0).alias("valid")).unionByName(valid.select("delivery_id", F.lit(1).alias("valid")))
         counts = lines.groupBy("delivery_id").agg(F.count_if(F.col("valid") == 0).alias("lines_seen"), F.sum("valid").alias("lines_valid"))
         counts.write.mode("overwrite").parquet(f"{self.path}/progress/batch={batch_id}")

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sensorlake.operators import raw
 from sensorlake.session import run_dir
 from sensorlake.sources import tables
 from sensorlake.streaming import delivery_progress
@@ -30,3 +31,17 @@ def test_progress(spark, small_dir):
     assert set(found) == set(seen) | {r.delivery_id for r in deliveries.collect()}
     for d, r in found.items():
         assert (r.lines_seen, r.lines_valid, r.micro_batch) == (seen[d], valid[d], last.get(d))
+
+
+def test_valid_lines_shuffle_no_measures(spark):
+    reading = '{"event_id": "%s", "device_id": "d", "timestamp": "2026-03-01T10:00:00", "temperature": %d, "humidity": 50, "co2": 450, "battery": 80}'
+    made_up = [(1, reading % ("a", 21), 7), (2, reading % ("a", 21), 7), (3, reading % ("b", 99), 8), (4, reading % ("c", 21), 8), (5, reading % ("d", 21), 9)]
+    lines = spark.createDataFrame(made_up, "arrival_seq long, line string, delivery_id long")
+    decoded = raw.decode(raw.line_scan(lines, carry=("delivery_id",)), carry=("delivery_id",)).localCheckpoint()
+    claims = "event_id string, arrival_seq long"
+    own = spark.createDataFrame([("a", 1), ("b", 3), ("c", 4), ("d", 5)], claims)
+    valid = delivery_progress.valid_lines(decoded, own.hint("merge"), spark.createDataFrame([("c", 0)], claims))
+    assert sorted(r.delivery_id for r in valid.collect()) == [7, 9]
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    joined = next(line for line in plan.splitlines() if "Project [event_id" in line)
+    assert "temperature" not in joined and "humidity" not in joined
