Daily runs: look up the ids of all due dates together (daily_batch_runs)

Symptom: catching up on a month read far more rows than the month has lines, and more with each further date.
Evidence: over 231,276 lines on 31 batch dates the job read 5,990,959 rows; 4,041,668 of them came from the index of first arrivals, which every date read again from its beginning.
Fix: catch_up first indexes the lines of every due date, then finds the new readings of all dates in one look at the index. Each date still has its own run, tables and log; a single due date is looked up as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1884 -> 1327 s, shuffle 4.70 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.61 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 653 -> 653 MB; at 6 GB of input CPU 9209 -> 5251 s, shuffle 46.24 -> 18.83 GB, spill 5.74 -> 5.74 GB, read 41.38 -> 21.02 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 976 -> 976 MB; with hot keys, at 1 GB of input CPU 2362 -> 1210 s, shuffle 5.37 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 3.75 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 653 -> 653 MB.

@@ -2,8 +2,9 @@
 
 A run takes the lines of one batch date and writes four folders named for it: the first arrivals of
 its event ids, the new Silver readings, the Gold hours that they change, and last its log.  It reads
-only that date's Bronze and what runs with a log left behind.  A run without a log is done again
-from its start and replaces its own folders, so a restart gives the same tables and the same log.
+only that date's Bronze and what earlier runs left behind.  Runs that are due together first index
+their lines, then look up their new readings together.  A run without a log is done again from its
+start and replaces its own folders, so a restart gives the same tables and the same log.
 
 Gold keeps every state of an hour under the batch date that brought it, so each earlier version of
 Gold can be read as well.
@@ -21,7 +22,7 @@ from sensorlake.functions.flags import hour_label
 from sensorlake.operators import gold, raw, silver
 from sensorlake.plans import arrivals
 from sensorlake.rules import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
-from sensorlake.session import stage
+from sensorlake.session import run_dir, stage
 from sensorlake.sources import landing
 from sensorlake.sources.folders import finished, read_folders
 
@@ -77,22 +78,51 @@ class DailyTables:
 def run_day(tables: DailyTables, bronze_path: str, day: str) -> None:
     """Merge one batch date into Silver, bring the hours it changes up to date and log the run.
 
-    Does nothing if the run is finished.  Runs must come in ascending order of their dates.  The
-    counts are observed in the tasks that write, which count once even if one is repeated.
+    Does nothing if the run is finished.  Runs must come in ascending order of their dates.
+    """
+    run_days(tables, bronze_path, [day])
+
+
+def run_days(tables: DailyTables, bronze_path: str, days: list[str]) -> None:
+    """Do the runs of these batch dates that are not finished, oldest first.
+
+    Each date's lines are read and indexed first.  One look at the index then tells the new readings
+    of all dates, so its earlier loads are read once and not again for every date.
     """
     spark, runs = tables.spark, tables.runs()
-    if day in runs:
+    days = sorted(set(days).difference(runs))
+    if not days:
         return
-    if runs and runs[-1] > day:
-        raise ValueError(f"the run for {runs[-1]} is finished; {day} comes too late")
-    read, merged, restated = Observation(), Observation(), Observation()
+    if runs and runs[-1] > days[0]:
+        raise ValueError(f"the run for {runs[-1]} is finished; {days[0]} comes too late")
+    taken = {day: _take_lines(tables, bronze_path, day) for day in days}
+    first = arrivals.new_readings(spark, tables.arrivals, days, runs)
+    if len(days) > 1:
+        path = run_dir(spark, "new-readings")
+        first.hint("rebalance", "load").write.partitionBy("load").parquet(path)
+        first = spark.read.schema(first.schema).parquet(path)
+    for day in days:
+        typed, counts = taken[day]
+        _merge_readings(tables, runs, day, typed, first.where(F.col("load") == day), counts)
+        runs = [*runs, day]
+
+
+def _take_lines(tables: DailyTables, bronze_path: str, day: str) -> tuple[DataFrame, dict[str, int]]:
+    """Type one batch date's lines and index their first arrivals; the typed records and the log's first counts.
+
+    All counts are observed in the tasks that write, which count once even if one is repeated.
+    """
+    spark, read, accepted = tables.spark, Observation(), Observation()
     bronze = landing.read_bronze(spark, bronze_path, day, day).observe(read, F.count(F.lit(1)).alias("lines"))
-    accepted = Observation()
     typed = silver.typed(raw.decode(raw.line_scan(bronze))).observe(accepted, F.count_if(silver.passes_silver_rules()).alias("accepted"))
     typed = stage(spark, typed, "typed-day")
     arrivals.add_load(typed, tables.arrivals, day)
+    return typed, {**read.get, **accepted.get}
+
 
-    first = arrivals.new_readings(spark, tables.arrivals, day, runs)
+def _merge_readings(tables: DailyTables, runs: list[str], day: str, typed: DataFrame, first: DataFrame, counts: dict[str, int]) -> None:
+    """Write the new readings of one batch date, the Gold hours that they change and the log; ``runs`` are the finished ones."""
+    spark, merged, restated = tables.spark, Observation(), Observation()
     inserts = silver.filtered(typed).join(first, ["event_id", "arrival_seq"], "left_semi")
     inserts = silver.with_calendar(inserts).select(*SILVER_COLUMNS).hint("rebalance", *PARTS)
     inserts = inserts.observe(merged, F.count(F.lit(1)).alias("inserted"), F.collect_set(F.to_date("timestamp")).alias("days"))
@@ -109,7 +139,7 @@ def run_day(tables: DailyTables, bronze_path: str, day: str) -> None:
 
     before = tables.log(runs[-1:]).first()
     counts = {
-        "lines": read.get["lines"], "accepted": accepted.get["accepted"], "inserted": merged.get["inserted"],
+        **counts, "inserted": merged.get["inserted"],
         "new_hours": restated.get["hours"] - restated.get["restated"], "restated_hours": restated.get["restated"],
         "silver_rows": (before.silver_rows if before else 0) + merged.get["inserted"],
     }
@@ -120,6 +150,5 @@ def run_day(tables: DailyTables, bronze_path: str, day: str) -> None:
 def catch_up(spark: SparkSession, bronze_path: str, root: str) -> DailyTables:
     """Run every batch date in Bronze that has no finished run yet, oldest first."""
     tables = DailyTables(spark, root)
-    for day in landing.bronze_days(spark, bronze_path):
-        run_day(tables, bronze_path, day)
+    run_days(tables, bronze_path, landing.bronze_days(spark, bronze_path))
     return tables

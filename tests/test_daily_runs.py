@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,41 @@ def test_runs_stopped_anywhere_end_as_one_uninterrupted_job(spark, bronze, valid
         assert version == wanted
 
 
+def made_up_line(event_id, hour, day=2, temperature=21.5):
+    return json.dumps({
+        "event_id": event_id, "device_id": "d1", "timestamp": f"2026-03-{day:02d}T{hour:02d}:10:00",
+        "temperature": temperature, "humidity": 40.0, "co2": 500, "battery": 90, "status": "OK",
+    })
+
+
+def test_catching_up_asks_the_index_once_for_all_dates(spark, monkeypatch):
+    """The lines are made up: ids that come again on a later date, earlier in the feed, twice as a whole or without an id."""
+    lines = [
+        (50, 2, made_up_line("a", 8)), (51, 2, made_up_line("bad", 8, temperature=900)), (52, 2, made_up_line(None, 8)), (53, 2, "{broken"),
+        (10, 3, made_up_line("a", 9)), (11, 3, made_up_line("bad", 8)), (12, 3, made_up_line("b", 9)), (12, 3, made_up_line("b", 9)), (13, 3, ""),
+        (20, 4, made_up_line("b", 9)), (21, 4, made_up_line("a", 8)),
+        (5, 5, made_up_line("c", 9)), (6, 5, made_up_line("c", 10)), (7, 5, made_up_line("", 7, day=5)),
+    ]
+    feed = spark.createDataFrame([(seq, "f", 1, line, date(2026, 3, day)) for seq, day, line in lines],
+                                 "arrival_seq long, source_file string, line_no int, line string, batch_date date")
+    loc = pipeline.Locations(run_dir(spark, "made_up"))
+    pipeline.land(feed, loc)
+    asked, look_up = [], arrivals.new_readings
+    monkeypatch.setattr(arrivals, "new_readings", lambda spark, path, load, before: asked.append((load, before)) or look_up(spark, path, load, before))
+    expected = [
+        ("2026-03-02", 4, 1, 1, 1, 0, 1), ("2026-03-03", 5, 4, 3, 1, 1, 4), ("2026-03-04", 2, 2, 0, 0, 0, 4), ("2026-03-05", 3, 3, 2, 1, 1, 6),
+    ]
+    tables = daily.catch_up(spark, loc.bronze, f"{loc.root}/at_once")
+    assert log_of(tables) == expected
+    assert asked == [([row[0] for row in expected], [])]
+
+    tables = daily.DailyTables(spark, f"{loc.root}/after_a_run")
+    daily.run_day(tables, loc.bronze, expected[0][0])
+    daily.catch_up(spark, loc.bronze, tables.root)
+    assert log_of(tables) == expected
+    assert asked[1:] == [([expected[0][0]], []), ([row[0] for row in expected[1:]], [expected[0][0]])]
+
+
 def test_index_of_first_arrivals(spark, layers):
     typed = silver.typed(layers.decoded).cache()
     path = run_dir(spark, "index")
@@ -115,6 +152,10 @@ def test_index_of_first_arrivals(spark, layers):
     seen = {r.event_id for k in (0, 2) for r in silver.filtered(part(k)).collect()}
     assert new == {r.event_id for r in silver.filtered(part(1)).collect()} - seen
 
+    in_order = [(r.event_id, r.load) for r in arrivals.new_readings(spark, path, ["1", "2"], ["0"]).collect()]
+    ids = [{r.event_id for r in silver.filtered(part(k)).collect()} for k in range(3)]
+    assert sorted(in_order) == sorted([(i, "1") for i in ids[1] - ids[0]] + [(i, "2") for i in ids[2] - ids[1] - ids[0]])
+
 
 def test_gold_survives_a_stop_in_its_last_stage(spark, layers):
     path = run_dir(spark, "versions")
