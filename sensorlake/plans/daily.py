Daily runs: find changed Gold hours without reading new Silver twice (gold_version_history)

Symptom: after each merge, the new Silver readings were read once to list their hours and a second time to compute these hours' figures.
Evidence: over 231,276 lines on 31 batch dates, the Gold steps read 994,168 Silver rows, of which 201,271 were only read for that list.
Fix: Gold is computed for the days that received readings, and an hour gets a new state if it now has more readings than Gold last counted. Silver only grows, so these are exactly the hours that gained rows. The list and the joins with it are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1791 -> 1221 s, shuffle 4.70 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 653 -> 653 MB; at 6 GB of input CPU 8455 -> 4704 s, shuffle 46.23 -> 18.83 GB, spill 5.17 -> 5.60 GB, read 41.36 -> 21.02 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1278 -> 1077 MB; with hot keys, at 1 GB of input CPU 1902 -> 1293 s, shuffle 5.37 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 3.75 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 653 -> 653 MB.

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.functions.flags import hour_label
 from sensorlake.operators import gold, raw, silver
 from sensorlake.plans import arrivals
 from sensorlake.rules import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
@@ -128,13 +127,11 @@ def _merge_readings(tables: DailyTables, runs: list[str], day: str, typed: DataF
     inserts = inserts.observe(merged, F.count(F.lit(1)).alias("inserted"), F.collect_set(F.to_date("timestamp")).alias("days"))
     inserts.write.mode("overwrite").partitionBy(*PARTS).parquet(tables.folder("silver", day))
 
-    hour = hour_label(F.col("timestamp")).alias("date_hour")
-    changed = tables.silver([day]).select(hour).distinct()
+    # Silver only grows, so the hours that this date changes are those with more readings than Gold last counted.
     touched = silver.on_days(tables.silver([*runs, day]), merged.get["days"])
-    touched = touched.select("*", hour).join(changed, "date_hour", "left_semi").drop("date_hour")
-    known = tables.gold_states(runs).select("date_hour").distinct().withColumn("known", F.lit(1))
-    hours = gold.hourly_metrics(touched).join(known, "date_hour", "left").coalesce(1)
-    hours = hours.observe(restated, F.count(F.lit(1)).alias("hours"), F.count("known").alias("restated"))
+    known = tables.gold_states(runs).groupBy("date_hour").agg(F.max("num_events").alias("counted"))
+    hours = gold.hourly_metrics(touched).join(known, "date_hour", "left").where("counted IS NULL OR num_events > counted").coalesce(1)
+    hours = hours.observe(restated, F.count(F.lit(1)).alias("hours"), F.count("counted").alias("restated"))
     hours.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(tables.folder("gold", day))
 
     before = tables.log(runs[-1:]).first()

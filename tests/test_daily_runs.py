@@ -125,6 +125,21 @@ def test_catching_up_asks_the_index_once_for_all_dates(spark, monkeypatch):
     assert asked[1:] == [([expected[0][0]], []), ([row[0] for row in expected[1:]], [expected[0][0]])]
 
 
+def test_gold_reads_the_readings_of_a_date_once(spark, monkeypatch):
+    """The lines are made up: the second date adds to one of two hours of a day and brings no news for the other."""
+    lines = [(1, 2, made_up_line("a", 8)), (2, 2, made_up_line("b", 9)), (3, 3, made_up_line("c", 9, temperature=25.5)), (4, 3, made_up_line("a", 8))]
+    feed = spark.createDataFrame([(seq, "f", 1, line, date(2026, 3, day)) for seq, day, line in lines],
+                                 "arrival_seq long, source_file string, line_no int, line string, batch_date date")
+    loc = pipeline.Locations(run_dir(spark, "made_up"))
+    pipeline.land(feed, loc)
+    read, silver_of = [], daily.DailyTables.silver
+    monkeypatch.setattr(daily.DailyTables, "silver", lambda tables, runs=None: read.append(runs) or silver_of(tables, runs))
+    tables = daily.catch_up(spark, loc.bronze, f"{loc.root}/daily")
+    assert read == [["2026-03-02"], ["2026-03-02", "2026-03-03"]]
+    history = [(r.date_hour[11:13], r.valid_from.day, r.valid_to and r.valid_to.day, r.num_events, r.avg_temperature) for r in tables.gold_history().collect()]
+    assert sorted(history, key=lambda r: r[:2]) == [("08", 2, None, 1, 21.5), ("09", 2, 3, 1, 21.5), ("09", 3, None, 2, 23.5)]
+
+
 def test_index_of_first_arrivals(spark, layers):
     typed = silver.typed(layers.decoded).cache()
     path = run_dir(spark, "index")
