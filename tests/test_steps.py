@@ -86,6 +86,32 @@ def test_gold_hour_refresh_equals_full_gold(spark, small_dir, full_gold):
     assert same_rows(rows_of(q.gold_hour_refresh(spark, small_dir), 1), full_gold)
 
 
+def test_gold_refresh_types_the_batch_once_and_lists_its_hours_once(spark, small_dir, full_gold, monkeypatch):
+    given = {}
+
+    def keep(module, step, position):
+        run = getattr(module, step)
+        monkeypatch.setattr(module, step, lambda *args: given.update({step: args[position]}) or run(*args))
+
+    keep(refresh, "refresh_gold", 3)
+    keep(gold, "refresh_hours", 2)
+    refreshed = q.gold_hour_refresh(spark, small_dir)
+    assert same_rows(rows_of(refreshed, 1), full_gold)
+    batch, hours = given["refresh_gold"], given["refresh_hours"]
+    assert "Generate" not in batch._jdf.queryExecution().optimizedPlan().toString()
+    assert not set(hours.inputFiles()) & set(batch.inputFiles())
+    assert hours.count() == hours.select("date_hour").distinct().count() < batch.count()
+
+
+def test_gold_refresh_with_empty_repeated_and_undated_rows(spark, small_dir, full_gold):
+    layers, root = StagedLayers(spark, small_dir), run_dir(spark, "odd_batches")
+    silver.write_silver(layers.silver, f"{root}/silver")
+    gold.write_gold(gold.hourly_metrics(layers.silver), f"{root}/gold")
+    undated = layers.filtered.withColumn("timestamp", F.when(F.col("arrival_seq") % 2 == 0, F.col("timestamp")))
+    for batch in (layers.filtered.where(F.lit(False)), layers.filtered.unionAll(layers.filtered), undated):
+        assert same_rows(rows_of(refresh.refresh_gold(spark, f"{root}/gold", f"{root}/silver", batch), 1), full_gold)
+
+
 def test_gold_refresh_makes_good_a_run_that_stopped_after_silver(spark, small_dir, full_gold):
     layers, root = Layers(spark, small_dir), run_dir(spark, "stopped")
     early = layers.filtered.where(F.col("arrival_seq") <= 800)
